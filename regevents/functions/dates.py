@@ -73,7 +73,7 @@ def parse_date(c: Column | str, fmt: str = "%Y-%m-%d") -> Column:
     col = F.col(c) if isinstance(c, str) else c
     pattern, shape = translate_strptime(fmt)
     text = strip_space(col.cast("string"))
-    return F.when(text.rlike(shape), F.try_to_date(text, F.lit(pattern)))
+    return F.when(text.rlike(shape), F.try_to_date(text, pattern))
 
 
 def fixed_date(period: Column | str, mmdd: str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ..functions import names
 from ..functions.labels import labels_map
 from ..model import upper_ascii
-from .joins import broadcast_if_small
+from .joins import MAX_BROADCAST_ROWS, broadcast_if_small
 
 
 class NameCollisionError(ValueError):
@@ -63,34 +63,59 @@ def _file_rules(hdr: DataFrame, variables: list[str]) -> DataFrame:
     return hdr.groupBy("source_file").agg(*aggs)
 
 
-def bronze_form(rows: DataFrame, file_columns: DataFrame) -> DataFrame:
+def _rules_side(file_columns: DataFrame, variables: list[str], n_files: int | None) -> DataFrame:
+    rules = _file_rules(header(file_columns), variables)
+    if n_files is not None and n_files <= MAX_BROADCAST_ROWS:
+        return F.broadcast(rules)
+    return broadcast_if_small(rules)
+
+
+def _hit(rows: DataFrame, raw: str, up: str) -> F.Column:
+    """Whether a raw value is declared missing by its file's header."""
+    v = F.col(raw)
+    if isinstance(rows.schema[raw].dataType, T.NumericType):
+        dv = v.cast("double")
+        return F.coalesce(F.exists(F.col(f"__rng_{up}"), lambda r: dv.between(r["lo"], r["hi"])), F.lit(False))
+    return F.coalesce(F.array_contains(F.col(f"__str_{up}"), v), F.lit(False))
+
+
+def bronze_form(rows: DataFrame, file_columns: DataFrame, keep: tuple[str, ...] = (),
+                n_files: int | None = None) -> DataFrame:
     """Raw rows in bronze form: upper-cased names, declared missing values NULL, the rest unchanged.
 
     A variable absent from a file's header is NULL for that file's rows. Doubles inside a
     declared range (bounds included) and strings equal to a declared missing string become
-    NULL; labelled codes, NaN, empty strings and white space stay. Row order is kept.
+    NULL; labelled codes, NaN, empty strings and white space stay. Row order is kept, and
+    ``keep`` names extra columns passed through untouched. ``n_files`` may state how many
+    files the header covers, sparing the size check of the broadcast side.
     """
-    raw_cols = [c for c in rows.columns if c != "source_file"]
+    raw_cols = [c for c in rows.columns if c != "source_file" and c not in keep]
     mapping = check_column_names(raw_cols)
     upper_names(file_columns)
-    hdr = header(file_columns)
-    rules = broadcast_if_small(_file_rules(hdr, list(mapping.values())))
+    rules = _rules_side(file_columns, list(mapping.values()), n_files)
     joined = rows.join(rules, "source_file", "left")
-    out = [F.col("source_file")]
+    out = [F.col("source_file")] + [F.col(k) for k in keep]
     for raw, up in mapping.items():
-        v = F.col(raw)
         has = F.coalesce(F.col(f"__has_{up}"), F.lit(False))
-        dtype = rows.schema[raw].dataType
-        if isinstance(dtype, (T.DoubleType, T.FloatType)) or isinstance(dtype, T.NumericType):
-            dv = v.cast("double")
-            hit = F.coalesce(F.exists(F.col(f"__rng_{up}"), lambda r: dv.between(r["lo"], r["hi"])),
-                             F.lit(False))
-        else:
-            hit = F.coalesce(F.array_contains(F.col(f"__str_{up}"), v), F.lit(False))
-        out.append(F.when(has & ~hit, v).alias(up))
+        out.append(F.when(has & ~_hit(rows, raw, up), F.col(raw)).alias(up))
     return joined.select(*out)
 
 
+def declared_missing_counts(rows: DataFrame, file_columns: DataFrame) -> DataFrame:
+    """Per file and variable with declared missing values: raw values falling inside them."""
+    raw_cols = [c for c in rows.columns if c != "source_file"]
+    mapping = check_column_names(raw_cols)
+    hdr = header(file_columns)
+    declared = hdr.where(F.col("missing_ranges").isNotNull() | F.col("missing_strings").isNotNull())
+    rules = _rules_side(file_columns, list(mapping.values()), None)
+    joined = rows.join(rules, "source_file", "inner")
+    counts = joined.groupBy("source_file").agg(
+        *[F.count_if(_hit(rows, raw, up)).alias(up) for raw, up in mapping.items()])
+    long = counts.unpivot("source_file", list(mapping.values()), "variable", "n_nulled")
+    return declared.select("source_file", "variable").join(long, ["source_file", "variable"], "left") \
+        .select("source_file", "variable", F.coalesce("n_nulled", F.lit(0)).cast("bigint").alias("n_nulled"))
+
+
 def dictionary_rows(file_columns: DataFrame) -> DataFrame:
     """Dictionary rows: both names, type, description and value labels as a map, per file."""
     h = header(file_columns)
