@@ -108,52 +108,70 @@ class ColumnClass:
     rule: str
 
 
-def _m(mask: Column | None, cond: Column) -> Column:
-    return cond if mask is None else (mask & cond)
-
-
 def _is_numeric(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, T.NumericType)
 
 
+def value_text(df: DataFrame, col: str) -> Column:
+    """A column's values as text for distinct counting: doubles normalised, NaN once."""
+    c = F.col(col)
+    if _is_numeric(df, col):
+        return (c.cast("double") + F.lit(0.0)).cast("string")
+    return c.cast("string")
+
+
+def _nan(df: DataFrame, col: str) -> Column:
+    return F.coalesce(F.isnan(F.col(col)), F.lit(False)) if _is_numeric(df, col) else F.lit(False)
+
+
+def _cell(i: int, flag: Column, null: Column, nan: Column, hashed: Column) -> Column:
+    return F.struct(F.lit(i).alias("i"), flag.alias("f"), null.alias("u"), nan.alias("a"),
+                    hashed.alias("h"))
+
+
 def classify(df: DataFrame, releases: list[ReleaseInfo], targets: list[Target],
              extra: dict[str, Column] | None = None) -> tuple[dict[tuple[str, str], ColumnClass], dict[str, dict]]:
     """Classify every target in every release whose header has it.
 
     ``df`` holds the bronze rows of all ``releases`` with a ``source_file`` column.
-    ``extra`` adds aggregates computed in the same first pass (such as date counts);
-    their values are returned per release.
+    ``extra`` names row conditions counted per release in the same first pass (such as
+    rows with a parseable date); their counts are returned per release.
+
+    Both passes unpivot the targets to one (release, target) cell per row and group on
+    that pair, so every aggregate holds at most one sketch or one bounded value set.
     """
     extra = extra or {}
     by_file = {r.source_file: r for r in releases}
     labelled = {t.name for t in targets
                 if any((r.var(t.column) is not None and r.var(t.column).k > 0) for r in releases)}
-    aggs = [F.count(F.lit(1)).alias("__n")] + [c.alias(f"x__{k}") for k, c in extra.items()]
+    no_text = F.lit(None).cast("string")
+    cells = []
     for i, t in enumerate(targets):
-        c = F.col(t.column)
-        aggs.append((F.count_if(t.mask) if t.mask is not None else F.count(F.lit(1))).alias(f"r__{i}"))
-        aggs.append(F.count_if(_m(t.mask, c.isNull())).alias(f"u__{i}"))
-        if _is_numeric(df, t.column):
-            aggs.append(F.count_if(_m(t.mask, F.isnan(c))).alias(f"a__{i}"))
-        if t.name in labelled:
-            masked = c if t.mask is None else F.when(t.mask, c)
-            aggs.append(F.approx_count_distinct(masked, SCREEN_RSD).alias(f"e__{i}"))
-    first = {r["source_file"]: r.asDict() for r in
-             df.where(F.col("source_file").isin(list(by_file))).groupBy("source_file").agg(*aggs).collect()}
+        flag = F.lit(True) if t.mask is None else F.coalesce(t.mask, F.lit(False))
+        hashed = value_text(df, t.column) if t.name in labelled else no_text
+        cells.append(_cell(i, flag, F.col(t.column).isNull(), _nan(df, t.column), hashed))
+    extra_names = list(extra)
+    for j, name in enumerate(extra_names):
+        cells.append(_cell(-1 - j, F.coalesce(extra[name], F.lit(False)), F.lit(False), F.lit(False), no_text))
+    long = df.where(F.col("source_file").isin(list(by_file))).select("source_file", F.inline(F.array(*cells)))
+    first_rows = long.groupBy("source_file", "i").agg(
+        F.count_if("f").alias("n"), F.count_if(F.col("f") & F.col("u")).alias("u"),
+        F.count_if(F.col("f") & F.col("a")).alias("a"),
+        F.approx_count_distinct(F.when(F.col("f"), F.col("h")), SCREEN_RSD).alias("e")).collect()
+    first = {(r["source_file"], r["i"]): r for r in first_rows}
 
     result: dict[tuple[str, str], ColumnClass] = {}
     undecided: dict[int, list[str]] = {}
     for sf, rel in by_file.items():
-        row = first.get(sf)
         for i, t in enumerate(targets):
             v = rel.var(t.column)
             if v is None:
                 continue
-            n_rows = int(row[f"r__{i}"]) if row else 0
-            n_null = int(row[f"u__{i}"]) if row else 0
-            n_nan = int(row.get(f"a__{i}") or 0) if row else 0
-            est = row.get(f"e__{i}") if row else None
-            est = int(est) if est is not None else (0 if t.name in labelled else None)
+            row = first.get((sf, i))
+            n_rows = int(row["n"]) if row else 0
+            n_null = int(row["u"]) if row else 0
+            n_nan = int(row["a"]) if row else 0
+            est = (int(row["e"]) if row else 0) if t.name in labelled else None
             cc = ColumnClass(sf, t.name, v.variable, v.readstat_type, v.k, n_rows, n_null, n_nan,
                              est, None, CONTINUOUS, "")
             if v.k == 0:
@@ -167,33 +185,29 @@ def classify(df: DataFrame, releases: list[ReleaseInfo], targets: list[Target],
             result[(sf, t.name)] = cc
 
     if undecided:
-        aggs2 = []
+        cells2 = []
         for i, files in undecided.items():
             t = targets[i]
-            c = F.col(t.column)
             keep = F.col("source_file").isin(files)
-            keep = keep if t.mask is None else keep & t.mask
-            if _is_numeric(df, t.column):
-                keep = keep & ~F.isnan(c)
-            aggs2.append(F.size(F.collect_set(F.when(keep, c))).alias(f"s__{i}"))
+            keep = keep if t.mask is None else keep & F.coalesce(t.mask, F.lit(False))
+            cells2.append(F.struct(F.lit(i).alias("i"), F.when(keep, value_text(df, t.column)).alias("v")))
         files_needed = sorted({f for fs in undecided.values() for f in fs})
-        second = {r["source_file"]: r.asDict() for r in
-                  df.where(F.col("source_file").isin(files_needed)).groupBy("source_file").agg(*aggs2).collect()}
+        values = df.where(F.col("source_file").isin(files_needed)) \
+            .select("source_file", F.inline(F.array(*cells2))).where(F.col("v").isNotNull()).distinct()
+        second = {(r["source_file"], r["i"]): int(r["n"]) for r in
+                  values.groupBy("source_file", "i").agg(F.count(F.lit(1)).alias("n")).collect()}
         for i, files in undecided.items():
             t = targets[i]
             for sf in files:
                 cc = result[(sf, t.name)]
-                row = second.get(sf)
-                n = int(row[f"s__{i}"]) if row and row[f"s__{i}"] is not None else 0
-                n += 1 if cc.n_nan > 0 else 0
+                n = second.get((sf, i), 0)
                 cc.n_distinct = n
-                if cc.k == 0:
-                    continue
                 if n <= cc.k:
                     cc.cls, cc.rule = CATEGORICAL, "distinct count within labels"
                 else:
                     cc.rule = "distinct count above labels"
-    extras = {sf: {k: (first.get(sf) or {}).get(f"x__{k}", 0) or 0 for k in extra} for sf in by_file}
+    extras = {sf: {name: int(first[(sf, -1 - j)]["n"]) if (sf, -1 - j) in first else 0
+                   for j, name in enumerate(extra_names)} for sf in by_file}
     return result, extras
 
 
@@ -203,28 +217,21 @@ def exact_distinct(df: DataFrame, columns: list[str], group: str = "source_file"
     Columns are unpivoted to text (doubles normalised so -0.0 equals 0.0); the partial
     aggregate removes repeats on the map side before the shuffle.
     """
-    def norm(c: str) -> Column:
-        if _is_numeric(df, c):
-            return (F.col(c).cast("double") + F.lit(0.0)).cast("string")
-        return F.col(c).cast("string")
-
-    wide = df.select(group, *[norm(c).alias(c) for c in columns])
+    wide = df.select(group, *[value_text(df, c).alias(c) for c in columns])
     long = wide.unpivot(group, columns, "variable", "value").where(F.col("value").isNotNull())
     return long.groupBy(group, "variable").agg(F.count_distinct("value").alias("n_distinct"))
 
 
 def column_stats(df: DataFrame, columns: list[str], group: str = "source_file",
                  rsd: float = 0.01) -> DataFrame:
-    """Rows, NULLs, NaNs and a distinct estimate per group and column, in one grouped pass."""
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(columns):
-        col = F.col(c)
-        aggs.append(F.count_if(col.isNull()).alias(f"u__{i}"))
-        aggs.append((F.count_if(F.isnan(col)) if _is_numeric(df, c) else F.lit(0).cast("bigint"))
-                    .alias(f"a__{i}"))
-        aggs.append(F.approx_count_distinct(col, rsd).alias(f"e__{i}"))
-    wide = df.groupBy(group).agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("variable"), F.col("__n").alias("n_rows"),
-                        F.col(f"u__{i}").alias("n_null"), F.col(f"a__{i}").alias("n_nan"),
-                        F.col(f"e__{i}").alias("estimate")) for i, c in enumerate(columns)]
-    return wide.select(group, F.inline(F.array(*structs)))
+    """Rows, NULLs, NaNs and a distinct estimate per group and column.
+
+    The columns are unpivoted first, so each aggregate row holds one sketch; NaN is one
+    distinct value and NULL none.
+    """
+    cells = [F.struct(F.lit(c).alias("variable"), F.col(c).isNull().alias("u"), _nan(df, c).alias("a"),
+                      value_text(df, c).alias("h")) for c in columns]
+    long = df.select(group, F.inline(F.array(*cells)))
+    return long.groupBy(group, "variable").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("u").alias("n_null"), F.count_if("a").alias("n_nan"),
+        F.approx_count_distinct("h", rsd).alias("estimate"))

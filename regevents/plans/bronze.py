@@ -268,3 +268,9 @@ def header_variables(file_columns: DataFrame, source_files: list[str]) -> dict[s
         out.setdefault(r["source_file"], []).append(r)
     return out
 
+
+
+# Reference SQL (DuckDB) for the name check -------------------------------------------
+
+UPPER_COLUMNS_SQL = """
+SELECT DISTINCT source_file, original_variable, upper(original_variable) AS variable FROM file_columns"""

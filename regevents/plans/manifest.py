@@ -143,3 +143,99 @@ def keyed_lookup(spark: SparkSession, folder: str) -> DataFrame:
     keys = releases.current_releases(m, "INKOMENTAB").select(*MANIFEST_KEY)
     return keyed.lookup(m, keys, list(MANIFEST_KEY)) \
         .select("source_path", "source_filename", "ref_period", "version", "read_access", "file_size")
+
+
+# Reference SQL (DuckDB) stating what the listing queries return ----------------------
+
+FILES_CTE = r"""
+files AS (
+    SELECT file_path AS path, size_bytes, modified_at, open_error,
+           regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS source_path,
+           regexp_extract(file_path, '[^/]*$', 0) AS source_filename
+    FROM release_files
+    WHERE regexp_matches(regexp_extract(file_path, '[^/]*$', 0), '\.(sav|SAV)$')
+)"""
+
+MANIFEST_CTE = FILES_CTE + r""",
+parts AS (
+    SELECT *,
+           regexp_extract(source_filename, '(\d{4})(\d{2})?[^.]*?V\d+(?:\.[^.]+)?$', 0) AS whole,
+           regexp_extract(source_filename, '(\d{4})(\d{2})?[^.]*?V\d+(?:\.[^.]+)?$', 1) AS y,
+           regexp_extract(source_filename, '(\d{4})(\d{2})?[^.]*?V\d+(?:\.[^.]+)?$', 2) AS m,
+           CASE WHEN source_path = '/srv/regdata' THEN ''
+                WHEN starts_with(source_path, '/srv/regdata/') THEN substr(source_path, 14)
+                ELSE source_path END AS rel_dir
+    FROM files
+),
+manifest AS (
+    SELECT source_path, source_filename, open_error IS NULL AS read_access,
+           CAST(modified_at AS TIMESTAMP) AS last_modified,
+           CAST(size_bytes * 1e-6 AS FLOAT) AS file_size,
+           CASE WHEN whole <> '' AND (m = '' OR CAST(m AS INTEGER) BETWEEN 1 AND 12)
+                THEN make_timestamp(CAST(y AS BIGINT), CASE WHEN m = '' THEN 1 ELSE CAST(m AS BIGINT) END,
+                                    1, 0, 0, 0) END AS ref_period,
+           CAST(NULLIF(regexp_extract(source_filename, 'V(\d+)(?:\.[^.]+)?$', 1), '') AS INTEGER) AS version,
+           CAST(NULL AS VARCHAR) AS bronze_path, CAST(NULL AS BIGINT) AS schema_hash,
+           CAST(NULL AS TIMESTAMP) AS ingested_at
+    FROM parts
+    WHERE NOT regexp_matches(lower('/' || rel_dir || '/'), '/[^/]*(maatwerk|geconverteerde)[^/]*/')
+)"""
+
+FILE_INVENTORY_SQL = "WITH " + FILES_CTE + "\nSELECT path, source_path, source_filename FROM files"
+
+FILE_STATS_SQL = "WITH " + FILES_CTE + """
+SELECT path, CAST(modified_at AS TIMESTAMP) AS last_modified, CAST(size_bytes * 1e-6 AS FLOAT) AS file_size
+FROM files"""
+
+FILE_READ_ACCESS_SQL = "WITH " + FILES_CTE + "\nSELECT path, open_error IS NULL AS read_access FROM files"
+
+EXCLUDE_DIRS_SQL = r"""
+WITH d AS (
+    SELECT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS dir FROM release_files
+)
+SELECT file_path AS path FROM d
+WHERE NOT regexp_matches(
+    lower('/' || CASE WHEN dir = '/srv/regdata' THEN ''
+                      WHEN starts_with(dir, '/srv/regdata/') THEN substr(dir, 14) ELSE dir END || '/'),
+    '/[^/]*(maatwerk|geconverteerde)[^/]*/')"""
+
+EXTRACT_REF_PERIOD_SQL = "WITH " + MANIFEST_CTE.replace(
+    "WHERE NOT regexp_matches(lower('/' || rel_dir || '/'), '/[^/]*(maatwerk|geconverteerde)[^/]*/')", "") + """
+SELECT source_path || '/' || source_filename AS path, ref_period FROM manifest"""
+
+EXTRACT_VERSION_SQL = "WITH " + FILES_CTE + r"""
+SELECT path, CAST(NULLIF(regexp_extract(source_filename, 'V(\d+)(?:\.[^.]+)?$', 1), '') AS INTEGER) AS version
+FROM files"""
+
+REGISTRY_INVENTORY_SQL = "WITH " + MANIFEST_CTE + "\nSELECT * FROM manifest"
+
+RELEASE_FILTER_SQL = "WITH " + MANIFEST_CTE + """
+SELECT source_path, source_filename, ref_period, version, read_access FROM manifest
+WHERE source_filename LIKE '%INKOMENTAB%' AND source_path LIKE '%Inkomen%'
+  AND year(ref_period) BETWEEN 2017 AND 2021 AND read_access"""
+
+CURRENT_CTE = MANIFEST_CTE + """,
+datasets AS (SELECT unnest(['WERKBAANTAB', 'INKOMENTAB', 'ADRESHISTBUS', 'VERWANTNETTAB']) AS dataset),
+current AS (
+    SELECT d.dataset, m.* FROM manifest m JOIN datasets d ON m.source_filename LIKE '%' || d.dataset || '%'
+    WHERE m.ref_period IS NOT NULL AND m.read_access
+    QUALIFY row_number() OVER (PARTITION BY d.dataset, m.source_path, m.ref_period
+                               ORDER BY m.version DESC NULLS LAST, m.source_filename) = 1
+)"""
+
+LATEST_VERSION_SQL = "WITH " + CURRENT_CTE + """
+SELECT dataset, source_path, source_filename, ref_period, version FROM current"""
+
+VERSION_CONFLICTS_SQL = "WITH " + MANIFEST_CTE + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY source_path, ref_period
+                                 ORDER BY version DESC NULLS LAST, source_filename) AS newest,
+              row_number() OVER (PARTITION BY source_path, ref_period, read_access
+                                 ORDER BY version DESC NULLS LAST, source_filename) AS rrank
+    FROM manifest WHERE ref_period IS NOT NULL
+)
+SELECT source_path, ref_period, CAST(count(*) AS INTEGER) AS n_files,
+       CAST(count_if(read_access) AS INTEGER) AS n_readable,
+       max(CASE WHEN read_access AND rrank = 1 THEN source_filename END) AS chosen,
+       bool_or(newest = 1 AND NOT read_access) AS newest_unreadable
+FROM ranked GROUP BY source_path, ref_period HAVING count(*) >= 2"""

@@ -59,6 +59,7 @@ class Conversion:
     dropped: dict[str, list[str]]
     counts: dict[str, dict]
     specs: dict[str, EventSpec] = field(default_factory=dict)
+    skipped: dict[str, str] = field(default_factory=dict)
 
 
 def _mode(v: VarInfo, cls: str) -> int:
@@ -131,8 +132,13 @@ def read_bronze(ws: Workspace, rels: list[ReleaseInfo]) -> DataFrame:
     return ws.spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec]) -> Conversion:
-    """Plan the events of every spec over the releases' bronze rows (lazily, nothing written)."""
+def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
+            skip_date_loss: bool = False) -> Conversion:
+    """Plan the events of every spec over the releases' bronze rows (lazily, nothing written).
+
+    A release failing the date-loss rule fails the job, unless ``skip_date_loss`` leaves
+    out that event type instead and records why in ``Conversion.skipped``.
+    """
     spark = bronze.sparkSession
     for s in specs:
         probs = s.problems()
@@ -166,8 +172,8 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec])
         d = event_date(s, period_of)
         keep = (d.isNotNull() if pop is None else pop & d.isNotNull())
         if s.event_time_col:
-            extra[f"kept|{s.event_name}"] = F.count_if(pop) if pop is not None else F.count(F.lit(1))
-            extra[f"dated|{s.event_name}"] = F.count_if(keep)
+            extra[f"kept|{s.event_name}"] = pop if pop is not None else F.lit(True)
+            extra[f"dated|{s.event_name}"] = keep
         for c in list(s.key_columns) + list(s.relation_columns):
             if any((r.var(c) is not None and r.var(c).k > 0) for r in rels):
                 t = Target(f"{s.event_name}|{c}", c, keep)
@@ -175,6 +181,7 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec])
                 targets.append(t)
     classes, counts = classify(dated, rels, targets, extra)
 
+    skipped: dict[str, str] = {}
     for s in specs:
         if not s.event_time_col:
             continue
@@ -185,8 +192,12 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec])
                 sample = failure_sample(dated.where(F.col("source_file") == r.source_file), s) \
                     .select("raw").collect()
                 what = "no rows to date" if kept == 0 else f"{ok} of {kept} rows dated"
-                raise DateLossError(f"{s.event_name}: {r.source_filename}: {what}; failing values: "
-                                    f"{[x['raw'] for x in sample]}")
+                msg = f"{s.event_name}: {r.source_filename}: {what}; failing values: {[x['raw'] for x in sample]}"
+                if not skip_date_loss:
+                    raise DateLossError(msg)
+                skipped[s.event_name] = msg
+                break
+    specs = [s for s in specs if s.event_name not in skipped]
 
     # Per-release rules, joined by broadcast (one row per release).
     rule_fields = [T.StructField("source_file", T.StringType())]
@@ -262,7 +273,7 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec])
         note = ev.note_struct([(a, attr_expr(a)) for a in spec_attrs])
         cols = ev.event_columns(key, s.primary_entity, s.event_name, F.col("__date"), rel, note)
         out[s.event_name] = rows.select(F.col("source_filename"), *cols, F.col("RELEASE"))
-    return Conversion(out, classes, rels, attrs, dropped, counts, {s.event_name: s for s in specs})
+    return Conversion(out, classes, rels, attrs, dropped, counts, {s.event_name: s for s in specs}, skipped)
 
 
 def failure_sample(rows: DataFrame, spec: EventSpec, n: int = 10) -> DataFrame:
@@ -360,10 +371,7 @@ def run(ws: Workspace, dataset: str, event_names: list[str], cumulative: bool =
     """
     specs = load_specs(ws)
     chosen = [specs[e] for e in event_names]
-    cur = bp.current_bronze(ws, dataset)
-    if cumulative:
-        cur = cur.orderBy(F.desc("ref_period"), F.desc_nulls_last("version"), F.asc("source_filename")).limit(1)
-    current = cur.collect()
+    current = bronze_current(ws, dataset, cumulative)
     if only is not None:
         current = [r for r in current if r["source_filename"] in set(only)]
     if skip_recorded and ws.lineage.exists():
@@ -384,6 +392,18 @@ def run(ws: Workspace, dataset: str, event_names: list[str], cumulative: bool =
     return conv
 
 
+def bronze_current(ws: Workspace, dataset: str, cumulative: bool = False) -> list:
+    """Manifest rows of the releases to convert, ingesting any not yet in bronze.
+
+    A cumulative dataset repeats all history in each release, so only its latest
+    release (latest period, then highest version) is converted.
+    """
+    cur = bp.current_bronze(ws, dataset)
+    if cumulative:
+        cur = cur.orderBy(F.desc("ref_period"), F.desc_nulls_last("version"), F.asc("source_filename")).limit(1)
+    return cur.collect()
+
+
 def events_of(ws: Workspace, event_name: str) -> DataFrame:
     spec = load_specs(ws)[event_name]
     from ..model import entity_column
