@@ -217,7 +217,7 @@ def event_table(spark: SparkSession, folder: str) -> DataFrame:
 
 FOREIGN_KEY_CHECK_SQL = """
 WITH parents AS (SELECT DISTINCT source_file, RINPERSOON FROM income_years WHERE RINPERSOON IS NOT NULL)
-SELECT c.source_file, count(*) AS n_child, count_if(p.RINPERSOON IS NULL) AS n_orphans
+SELECT c.source_file, count(*)::BIGINT AS n_child, count_if(p.RINPERSOON IS NULL)::BIGINT AS n_orphans
 FROM income_years c LEFT JOIN parents p ON p.source_file = c.source_file AND p.RINPERSOON = c.RINPERSOONHKW
 WHERE c.RINPERSOONHKW IS NOT NULL
 GROUP BY c.source_file"""

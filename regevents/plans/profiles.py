@@ -379,7 +379,7 @@ def id_to_category(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB) stating what the simpler row queries return ------------------
 
 POPULATION_FILTER_SQL = """
-SELECT source_file, count(*) AS n_rows, count_if(RINPERSOONS = 'R') AS n_kept
+SELECT source_file, count(*)::BIGINT AS n_rows, count_if(RINPERSOONS = 'R')::BIGINT AS n_kept
 FROM job_spells GROUP BY source_file"""
 
 PARSE_EVENT_DATE_SQL = r"""

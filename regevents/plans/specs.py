@@ -241,8 +241,8 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
 
 UNDATED_DATASETS_SQL = r"""
 SELECT dataset, cumulative,
-       CAST(len(list_filter(time_variables, x -> regexp_matches(x, '^\d{2}-\d{2}$'))) AS INTEGER) AS n_fixed,
-       CAST(len(time_variables) - len(list_filter(time_variables, x -> regexp_matches(x, '^\d{2}-\d{2}$')))
+       CAST(len(list_filter(time_variables, lambda x: regexp_matches(x, '^\d{2}-\d{2}$'))) AS INTEGER) AS n_fixed,
+       CAST(len(time_variables) - len(list_filter(time_variables, lambda x: regexp_matches(x, '^\d{2}-\d{2}$')))
             AS INTEGER) AS n_columns,
        len(time_variables) = 0 AS skipped
 FROM dataset_catalogue"""
