@@ -170,6 +170,65 @@ def join_relation_to_entity(spark: SparkSession, folder: str) -> DataFrame:
     return j.select("PERSON", "RELATIVE", "RELATIE", "INKBRUTO")
 
 
+def event_counts(ev: DataFrame) -> DataFrame:
+    """Events, first and last date per (PERSON_ID, EVENT); a NULL person is a group of its own.
+
+    count, min and max combine partially before the shuffle, so a very active person
+    costs one row per map task, not one task holding all of that person's events.
+    """
+    return ev.groupBy("PERSON_ID", "EVENT").agg(F.count(F.lit(1)).alias("n_events"),
+                                                F.min("DATE").alias("first_date"),
+                                                F.max("DATE").alias("last_date"))
+
+
+def person_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and event type: number of events and first and last date, the base of cohort selection."""
+    ws = _lake(spark, folder, ["WERKBAANTAB", "INKOMENTAB", "ADRESHISTBUS"], "event-counts")
+    parts = [events(ws, e).select("PERSON_ID", "EVENT", "DATE") for e in ["JOB_START", "JOB_END", "INCOME", "MOVE_IN"]]
+    u = parts[0]
+    for p in parts[1:]:
+        u = u.unionByName(p)
+    return event_counts(u).select("PERSON_ID", "EVENT", F.col("n_events").cast("bigint"), "first_date", "last_date")
+
+
+def kin_income(ties: DataFrame, income: DataFrame) -> DataFrame:
+    """Per person and year: relatives tied that year, those with income, and the sum of their income.
+
+    ``ties`` holds PERSON, PERSON_KIND, RELATIVE, RELATIVE_KIND, YEAR; ``income`` holds
+    RELATIVE, YEAR, INKBRUTO of registered persons (kind ``R``). A tie repeated in the
+    data counts once. Income is first summed per relative and year, so the join meets at
+    most one income row per key and a popular relative does not multiply rows; the
+    final sums combine partially before their shuffle.
+    """
+    links = ties.select("PERSON", "PERSON_KIND", "RELATIVE", "RELATIVE_KIND", "YEAR").distinct()
+    per_relative = income.groupBy("RELATIVE", "YEAR").agg(
+        F.sum("INKBRUTO").alias("__income"), F.count("INKBRUTO").alias("__n_income")) \
+        .withColumn("RELATIVE_KIND", F.lit("R"))
+    j = links.join(per_relative, ["RELATIVE", "RELATIVE_KIND", "YEAR"], "left")
+    return j.groupBy("PERSON", "PERSON_KIND", "YEAR").agg(
+        F.count("RELATIVE").alias("n_relatives"),
+        F.count_if(F.col("__n_income") > 0).alias("n_relatives_with_income"),
+        F.sum("__income").alias("kin_income"))
+
+
+def kin_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person and year, the summed gross income of relatives reached through that year's family ties.
+
+    Ties come from every current family-network release and are matched to the relative's
+    income event of the same year through the nested relation key.
+    """
+    ws = _lake(spark, folder, ["VERWANTNETTAB", "INKOMENTAB"], "kin-income")
+    ties = events(ws, "KIN_TIE").select(
+        F.col("PERSON_ID.KEY0").alias("PERSON"), F.col("PERSON_ID.KEY1").alias("PERSON_KIND"),
+        F.col("RELATIONS.PERSON_ID.KEY0").alias("RELATIVE"), F.col("RELATIONS.PERSON_ID.KEY1").alias("RELATIVE_KIND"),
+        F.year("DATE").alias("YEAR"))
+    income = events(ws, "INCOME").select(F.col("PERSON_ID").alias("RELATIVE"), F.year("DATE").alias("YEAR"),
+                                         F.col("NOTE.INKBRUTO").try_cast("double").alias("INKBRUTO"))
+    out = kin_income(ties, income)
+    return out.select("PERSON", "PERSON_KIND", F.col("YEAR").cast("int"), F.col("n_relatives").cast("bigint"),
+                      F.col("n_relatives_with_income").cast("bigint"), "kin_income")
+
+
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per income file: rows naming a breadwinner, and those whose breadwinner has no row in that file."""
     ws = open_workspace(spark, folder, label="fk")
