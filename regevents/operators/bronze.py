@@ -8,6 +8,8 @@ the rows by a size-checked broadcast, so the cleaning runs in one map-only pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +103,53 @@ def bronze_form(rows: DataFrame, file_columns: DataFrame, keep: tuple[str, ...]
     return joined.select(*out)
 
 
+def header_rules(file_columns: DataFrame, source_files: list[str]) -> dict[str, dict[str, tuple]]:
+    """Each listed file's header as ``{variable: (missing ranges, missing strings)}``.
+
+    A header has one row per variable, so this is metadata bounded by files times
+    variables, never by rows. Two variables of one file with the same upper-cased name
+    fail the job, as in ``upper_names``.
+    """
+    rows = (header(file_columns).where(F.col("source_file").isin(source_files))
+            .select("source_file", "original_variable", "variable", "missing_ranges", "missing_strings")
+            .collect())
+    out: dict[str, dict[str, tuple]] = {}
+    clashes = []
+    for r in rows:
+        mine = out.setdefault(r["source_file"], {})
+        if r["variable"] in mine:
+            clashes.append(f"{r['variable']} in {r['source_file']}")
+        ranges = [(x["lo"], x["hi"]) for x in r["missing_ranges"]] if r["missing_ranges"] else []
+        mine[r["variable"]] = (ranges, list(r["missing_strings"] or []))
+    if clashes:
+        raise NameCollisionError("upper-cased names collide: " + "; ".join(sorted(clashes)[:5]))
+    return out
+
+
+def release_form(rows: DataFrame, rules: dict[str, tuple]) -> DataFrame:
+    """One file's rows in bronze form, its header given as ``header_rules`` of that file.
+
+    The same result as ``bronze_form`` over a single file, computed as one projection
+    with the file's missing values as literals: no join and no broadcast, so writing a
+    release is a single map-only job.
+    """
+    mapping = check_column_names([c for c in rows.columns if c != "source_file"])
+    out = [F.col("source_file")]
+    for raw, up in mapping.items():
+        v = F.col(raw)
+        if up not in rules:
+            out.append(F.lit(None).cast(rows.schema[raw].dataType).alias(up))
+            continue
+        ranges, strings = rules[up]
+        if isinstance(rows.schema[raw].dataType, T.NumericType):
+            hits = [v.cast("double").between(F.lit(lo).cast("double"), F.lit(hi).cast("double")) for lo, hi in ranges]
+            hit = reduce(lambda a, b: a | b, hits) if hits else F.lit(False)
+        else:
+            hit = v.isin(strings) if strings else F.lit(False)
+        out.append(F.when(~F.coalesce(hit, F.lit(False)), v).alias(up))
+    return rows.select(*out)
+
+
 def declared_missing_counts(rows: DataFrame, file_columns: DataFrame) -> DataFrame:
     """Per file and variable with declared missing values: raw values falling inside them."""
     raw_cols = [c for c in rows.columns if c != "source_file"]

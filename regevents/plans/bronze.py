@@ -58,14 +58,10 @@ def _row_table_for(ws: Workspace, name_pattern: str) -> DataFrame:
     raise KeyError(f"no raw rows for releases matching {name_pattern!r}")
 
 
-def release_bronze(rows: DataFrame, file_columns: DataFrame, source_file: str,
-                   header_vars: list[str]) -> DataFrame:
+def release_bronze(rows: DataFrame, source_file: str, rules: dict[str, tuple]) -> DataFrame:
     """One release's rows in bronze form, with only its header's variables, in file column order."""
-    mine = rows.where(F.col("source_file") == source_file)
-    hdr = file_columns.where(F.col("source_file") == source_file)
-    b = bz.bronze_form(mine, hdr, n_files=1)
-    present = set(header_vars)
-    return b.select("source_file", *[c for c in b.columns if c in present])
+    b = bz.release_form(rows.where(F.col("source_file") == source_file), rules)
+    return b.select("source_file", *[c for c in b.columns if c in rules])
 
 
 def ingest(ws: Workspace, rows: DataFrame, picks: list, run_time: datetime) -> None:
@@ -74,15 +70,11 @@ def ingest(ws: Workspace, rows: DataFrame, picks: list, run_time: datetime) -> N
         return
     fc = ws.tables.file_columns
     files = [f"{p['source_path']}/{p['source_filename']}" for p in picks]
-    hdr_rows = (bz.header(fc).where(F.col("source_file").isin(files))
-                .select("source_file", "variable").collect())
-    header_vars: dict[str, list[str]] = {}
-    for r in hdr_rows:
-        header_vars.setdefault(r["source_file"], []).append(r["variable"])
+    rules = bz.header_rules(fc, files)
 
     def write_one(p) -> None:
         sf = f"{p['source_path']}/{p['source_filename']}"
-        df = release_bronze(rows, fc, sf, header_vars.get(sf, []))
+        df = release_bronze(rows, sf, rules.get(sf, {}))
         df.write.mode("overwrite").parquet(ws.physical(p["target"]))
 
     with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:

@@ -174,3 +174,20 @@ def test_broadcast_only_below_the_row_bound(spark):
     big = spark.range(100)
     assert "broadcast" in joins.broadcast_if_small(small, 50)._jdf.queryExecution().logical().toString().lower()
     assert joins.broadcast_if_small(big, 50) is big
+
+
+@pytest.mark.parametrize("which", ["odd", "small"])
+def test_release_form_matches_bronze_form_file_by_file(spark, request, which):
+    from functools import reduce
+
+    from regevents.operators import bronze as bz
+    from regevents.sources.tables import open_tables
+    tables = open_tables(spark, request.getfixturevalue(which))
+    rows, fc = tables.rows_of("WERKBAANTAB"), tables.file_columns
+    files = [r["source_file"] for r in rows.select("source_file").distinct().collect() if r["source_file"]]
+    rules = bz.header_rules(fc, files)
+    fast = reduce(lambda a, b: a.unionByName(b),
+                  [bz.release_form(rows.where(F.col("source_file") == sf), rules.get(sf, {})) for sf in files])
+    slow = bz.bronze_form(rows, fc).where(F.col("source_file").isNotNull())
+    assert fast.columns == slow.columns
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
