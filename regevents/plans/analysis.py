@@ -8,10 +8,10 @@ end up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import casts, dates
+from ..functions import casts, dates, names
 from ..operators import keyed
 from ..operators.joins import leaf_condition
 from ..operators.numbering import group_sizes, number_within
@@ -32,8 +32,8 @@ def build_events(ws: Workspace, datasets: list[str]) -> None:
     """Convert the named datasets' current releases into their event tables."""
     mf.ensure(ws)
     for d in datasets:
-        names, cumulative = ALL_EVENTS[d]
-        sv.run(ws, d, names, cumulative=cumulative)
+        event_names, cumulative = ALL_EVENTS[d]
+        sv.run(ws, d, event_names, cumulative=cumulative)
 
 
 def events(ws: Workspace, event: str, with_position: bool = False) -> DataFrame:
@@ -229,6 +229,50 @@ def kin_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("n_relatives_with_income").cast("bigint"), "kin_income")
 
 
+
+def note_type_changes(lineage: DataFrame) -> DataFrame:
+    """Per event type and release: how its note attributes differ from the previous release.
+
+    Releases of an event type are ordered by reference period, version and file name.
+    ``added`` and ``removed`` are attribute names, ``reclassified`` those whose class
+    changed; ``dropped_changed`` says whether the dropped bronze columns differ. The
+    first release of an event type has no previous one and no drift. The window holds
+    one row per release of an event type, so its partitions stay small.
+    """
+    w = Window.partitionBy("event_name").orderBy(
+        F.col("__period").asc_nulls_first(), F.col("__version").asc_nulls_first(), "source_filename")
+    cur, prev = F.col("event_note_types"), F.col("__prev_types")
+    df = lineage.select(
+        "event_name", "source_filename", "event_note_types",
+        F.array_sort(F.coalesce("bronze_cols_dropped", F.array().cast("array<string>"))).alias("__dropped"),
+        names.ref_period("source_filename").alias("__period"), names.version("source_filename").alias("__version"))
+    df = df.withColumn("previous_filename", F.lag("source_filename").over(w)) \
+        .withColumn("__prev_types", F.lag("event_note_types").over(w)) \
+        .withColumn("__prev_dropped", F.lag("__dropped").over(w))
+    first = F.col("previous_filename").isNull()
+    none = F.array().cast("array<string>")
+    added = F.when(first, none).otherwise(F.array_sort(F.array_except(F.map_keys(cur), F.map_keys(prev))))
+    removed = F.when(first, none).otherwise(F.array_sort(F.array_except(F.map_keys(prev), F.map_keys(cur))))
+    reclassified = F.when(first, none).otherwise(F.array_sort(F.filter(
+        F.map_keys(cur), lambda k: prev[k].isNotNull() & (prev[k] != cur[k]))))
+    dropped_changed = ~first & ~F.col("__dropped").eqNullSafe(F.col("__prev_dropped"))
+    out = df.select("event_name", "source_filename", "previous_filename", added.alias("added"),
+                    removed.alias("removed"), reclassified.alias("reclassified"),
+                    dropped_changed.alias("dropped_changed"))
+    return out.withColumn("drift", (F.size("added") > 0) | (F.size("removed") > 0) |
+                          (F.size("reclassified") > 0) | F.col("dropped_changed"))
+
+
+def lineage_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event type's releases with the note attributes added, removed or reclassified since the previous one.
+
+    All four datasets are converted first; their lineage records say how each release's
+    attributes were classified, so a release whose layout or classes moved stands out.
+    """
+    ws = _lake(spark, folder, list(ALL_EVENTS), "lineage-drift")
+    return note_type_changes(ws.lineage.read())
+
+
 def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per income file: rows naming a breadwinner, and those whose breadwinner has no row in that file."""
     ws = open_workspace(spark, folder, label="fk")

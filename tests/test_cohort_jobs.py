@@ -101,3 +101,43 @@ def test_kin_income_by_year_has_one_row_per_person_and_year(spark, odd):
     assert n > 0
     assert out.select("PERSON", "PERSON_KIND", "YEAR").distinct().count() == n
     assert out.where("n_relatives_with_income > n_relatives").count() == 0
+
+
+def test_note_type_changes_against_the_previous_release(spark):
+    from regevents.model import LINEAGE_SCHEMA
+
+    def rec(event, name, types, dropped):
+        return (event, name, None, None, None, None, None, None, dropped, types, None)
+
+    rows = [
+        rec("JOB_START", "WERKBAANTAB2019V1.sav", {"LOON": "continuous", "SECT": "categorical"}, ["X"]),
+        rec("JOB_START", "WERKBAANTAB2020V1.sav", {"LOON": "categorical", "UREN": "continuous"}, ["X"]),
+        rec("JOB_START", "WERKBAANTAB2018V2.sav", {"LOON": "continuous", "SECT": "categorical"}, None),
+        rec("JOB_START", "WERKBAANTAB2020V2.sav", {"LOON": "categorical", "UREN": "continuous"}, ["X"]),
+        rec("INCOME", "INKOMENTAB2021V1.sav", {}, []),
+    ]
+    got = {(r["event_name"], r["source_filename"]): r.asDict()
+           for r in analysis.note_type_changes(spark.createDataFrame(rows, LINEAGE_SCHEMA)).collect()}
+    first = got[("JOB_START", "WERKBAANTAB2018V2.sav")]
+    assert first["previous_filename"] is None and not first["drift"]
+    second = got[("JOB_START", "WERKBAANTAB2019V1.sav")]
+    assert second["previous_filename"] == "WERKBAANTAB2018V2.sav"
+    assert (second["added"], second["removed"], second["reclassified"]) == ([], [], [])
+    assert second["dropped_changed"] and second["drift"]
+    third = got[("JOB_START", "WERKBAANTAB2020V1.sav")]
+    assert third["previous_filename"] == "WERKBAANTAB2019V1.sav"
+    assert (third["added"], third["removed"], third["reclassified"]) == (["UREN"], ["SECT"], ["LOON"])
+    assert not third["dropped_changed"] and third["drift"]
+    last = got[("JOB_START", "WERKBAANTAB2020V2.sav")]
+    assert last["previous_filename"] == "WERKBAANTAB2020V1.sav" and not last["drift"]
+    assert got[("INCOME", "INKOMENTAB2021V1.sav")]["previous_filename"] is None
+
+
+def test_lineage_drift_has_one_row_per_converted_release(spark, small):
+    out = analysis.lineage_drift(spark, small)
+    assert out.columns == ["event_name", "source_filename", "previous_filename", "added", "removed",
+                           "reclassified", "dropped_changed", "drift"]
+    n = out.count()
+    assert n > 0 and out.select("event_name", "source_filename").distinct().count() == n
+    firsts = out.where("previous_filename IS NULL").groupBy("event_name").count().collect()
+    assert all(r["count"] == 1 for r in firsts)
