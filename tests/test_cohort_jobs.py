@@ -1,4 +1,4 @@
-"""Per-person event counts and kin income, checked against brute-force pandas answers."""
+"""Per-person event counts, kin income and lineage drift, checked against brute-force answers."""
 
 from __future__ import annotations
 
