@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regevents.llm.staging import BLANKS, documents, staged
+from regevents.llm.staging import BLANKS, documents, kept_rows, staged
 
 BUCKET_DIGESTS = 500_000
 
@@ -193,22 +193,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns.
-
-    Only the dropped rows' ids and digests are joined back, so texts that stay move at most once.
-    """
-    marked = staged(mark_copies(docs, id_col, text_col), "copies")
-    sizes = marked.groupBy("doc_id", "text_sha256").agg(
-        F.max("kept").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1")
-    found = docs.select(F.struct("*").alias("doc"), F.col(f"`{id_col}`").alias("own_id"),
-                        F.lower(F.hex(text_digest(F.col(f"`{text_col}`")))).alias("own_sha256"))
-    same = F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("text_sha256") == F.col("own_sha256"))
-    once = found.join(sizes, same, "left_anti").select("doc.*")
-    # Rows that repeat id and text: the longest one is the keeper.
-    repeated = (found.join(sizes.where("stays"), same)
-                .groupBy("own_id", "own_sha256")
-                .agg(F.max_by("doc", F.char_length(F.col(f"doc.`{text_col}`"))).alias("doc")).select("doc.*"))
-    return once.unionByName(repeated)
+    """The rows of ``docs`` that stay, with all their columns."""
+    marks = mark_copies(docs, id_col, text_col).select(F.struct("doc_id", "text_sha256").alias("key"), "kept")
+    text = F.col(f"`{text_col}`")
+    key = F.struct(F.col(f"`{id_col}`").alias("doc_id"), F.lower(F.hex(text_digest(text))).alias("text_sha256"))
+    return kept_rows(docs, key, marks, F.char_length(text))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

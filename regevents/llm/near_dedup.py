@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from regevents.llm.clusters import linked, shared_buckets
 from regevents.llm.exact_dedup import mixed
-from regevents.llm.staging import documents, staged
+from regevents.llm.staging import documents, kept_rows, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -196,6 +196,15 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("row") == F.col("first.row")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class of near duplicates, with all its columns."""
+    text = F.coalesce(f"`{text_col}`", F.lit(""))
+    key = F.struct(F.col(f"`{id_col}`").alias("doc_id"), F.md5(text).alias("text_md5"))
+    marks = near_groups(docs.select(key.alias("key"), text.alias("text")), "key").select(
+        F.col("doc_id").alias("key"), "kept")
+    return kept_rows(docs, key, marks, F.lit(0))
+
+
 def document_near_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its class of near duplicates."""
     return near_groups(documents(spark, folder))

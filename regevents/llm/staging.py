@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regevents.session import new_run_folder
 
@@ -23,3 +24,17 @@ def staged(frame: DataFrame, label: str) -> DataFrame:
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def kept_rows(docs: DataFrame, key: Column, marks: DataFrame, rank: Column) -> DataFrame:
+    """The rows of ``docs`` that ``marks`` (``key, kept``, one for each row) keep, with all columns.
+
+    Only keys that lose a row are joined back. Where rows repeat a kept key, the one of the
+    highest rank stays.
+    """
+    losing = staged(marks.groupBy("key").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
+                    .where("not stays or n > 1"), "losing")
+    found = docs.select(F.struct("*").alias("doc"), key.alias("key"), rank.alias("rank"))
+    once = found.join(losing, "key", "left_anti").select("doc.*")
+    repeated = found.join(losing.where("stays"), "key").groupBy("key").agg(F.max_by("doc", "rank").alias("doc"))
+    return once.unionByName(repeated.select("doc.*"))
