@@ -19,7 +19,6 @@ def components(edges: DataFrame) -> DataFrame:
     """
     edges = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
                    .distinct(), "edges")
-    state = None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -27,10 +26,11 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
         edges = staged(small.union(least).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        # Done once every node has one edge to a node that has none itself.
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("root"))
+        if ends.where("ups > 1 or (ups = 1 and root = 0)").isEmpty():
             break
-        state = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
 
@@ -42,30 +42,34 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
 
 
 def linked(shared: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``node, root`` of all nodes with a link; ``similar`` keeps the pairs ``a, b`` that are one.
+    """``node, root`` for all nodes of ``shared``; ``similar`` keeps the pairs ``a, b`` that are links.
 
     Four members lead each bucket and are compared with all others there, so work grows with
     the bucket and not with its square. Buckets of up to three are thereby compared in full.
-    Larger ones get other leaders in each round, for members that aren't in one group yet,
-    until a round finds no link.
+    In larger ones other members lead in each further round, for those that aren't in one
+    group yet, until a round adds less than a thousandth of all links.
     """
-    links, groups, turn = None, None, 0
+    groups = shared.select("node", F.col("node").alias("root")).distinct()
+    links, turn = 0, 0
     while True:
-        members = shared.withColumn("root", F.col("node")) if groups is None else shared.join(
-            groups, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+        members = shared.join(groups, "node")
         order = [F.xxhash64("node", F.lit(2 * turn + k)) for k in range(2)]
-        one = F.struct("node", "root")
         leaders = members.groupBy("bucket").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            F.array_distinct(F.array(*[pick(one, by) for by in order for pick in (F.min_by, F.max_by)])).alias("leaders"))
+            F.array_distinct(F.array(*[pick(F.struct("node", "root"), by) for by in order
+                                       for pick in (F.min_by, F.max_by)])).alias("leaders"))
         pairs = (members.join(leaders.where("low <> high").select("bucket", "leaders"), "bucket")
                  .select("node", "root", F.explode("leaders").alias("leader"))
                  .where("root <> leader.root")
-                 .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"))
+                 .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"),
+                         F.greatest("root", "leader.root").alias("root_a"), F.least("root", "leader.root").alias("root_b"))
                  .distinct())
-        found = staged(similar(pairs).select("a", "b"), "links")
-        if groups is not None and found.isEmpty():
+        found = staged(similar(pairs).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "links")
+        new = found.count()
+        if not new:
+            return groups
+        merged = components(found).select(F.col("node").alias("root"), F.col("root").alias("into"))
+        groups = staged(groups.join(merged, "root", "left").select("node", F.coalesce("into", "root").alias("root")), "groups")
+        links, turn = links + new, turn + 1
+        if new * 1000 < links:
             return groups
-        links = found if links is None else links.union(found)
-        groups = staged(components(links), "groups")
-        turn += 1

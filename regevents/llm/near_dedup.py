@@ -27,9 +27,11 @@ from regevents.llm.staging import documents, kept_rows, staged
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8, 24 bands of 4 miss a pair with a probability of 3 in a million.
-BANDS, BAND_ROWS = 24, 4
-COORDINATES = BANDS * BAND_ROWS
+#: Two bands of 6 share a coordinate at most now and then; at a similarity of 0.8 all 32 miss a
+#: pair with a probability of 1 in 1300.
+COORDINATES, BANDS, BAND_ROWS = 96, 32, 6
+LAYOUT = np.concatenate([np.random.default_rng(turn).permutation(COORDINATES) for turn in range(
+    BANDS * BAND_ROWS // COORDINATES)]).reshape(BANDS, BAND_ROWS)
 #: Text bytes handled at once.
 SLICE_BYTES = 1 << 20
 
@@ -125,7 +127,7 @@ def sketch_slice(texts: pa.Array) -> tuple[list, list, list]:
     bounds = np.cumsum([0, *[part.size for part in parts]])
     words, docs = word_hashes(np.frombuffer(b"".join(parts), np.uint8), bounds)
     units, docs = shingle_units(words, docs)
-    keys = signatures(units, docs, len(texts)).reshape(-1, BANDS, BAND_ROWS)
+    keys = signatures(units, docs, len(texts))[:, LAYOUT]
     bands = np.zeros((len(texts), BANDS), np.uint64)
     for k in range(BAND_ROWS):
         bands = mixed(bands + keys[:, :, k], 7)
