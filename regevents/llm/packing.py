@@ -14,6 +14,7 @@ import re
 import struct
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,12 @@ class WordCache(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
 
+@lru_cache(maxsize=1)
+def word_cache(path: str) -> WordCache:
+    """One cache for all tasks that a Python worker runs."""
+    return WordCache(path)
+
+
 Piece = tuple[int, int, int]  # length, document, start
 
 
@@ -138,7 +145,7 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.coalesce(f"`{text_col}`", F.lit("")).alias("text"))
 
     def pack_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, packer = WordCache(tokenizer), TierPacker(tiers)
+        words, packer = word_cache(tokenizer), TierPacker(tiers)
         texts: dict[int, tuple[object, np.ndarray]] = {}
         sequence, filled = TaskContext.get().partitionId() << 33, dict.fromkeys(packer.tiers, 0)
         end = np.array([END_ID], "<u4")
