@@ -60,10 +60,10 @@ def lookup(table: DataFrame, keys: DataFrame, key: list[str]) -> DataFrame:
     A key with a NULL part, or one absent from the table, fails the job and is named.
     """
     wanted = keys.select(*key)
-    partial = wanted.where(_any_null(key)).limit(5).collect()
+    partial = wanted.where(_any_null(key)).distinct().collect()
     if partial:
         raise KeyConstraintError(f"lookup needs full keys; got {_show(partial, key)}")
-    missing = wanted.join(table.select(*key), key, "left_anti").distinct().limit(20).collect()
+    missing = wanted.join(table.select(*key), key, "left_anti").distinct().collect()
     if missing:
         raise KeyConstraintError(f"lookup found no row for {_show(missing, key)}")
     return table.join(wanted.distinct(), key, "left_semi")

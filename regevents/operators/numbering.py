@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_folder
+
 
 def number_within(df: DataFrame, group: list[str], order: list[Column], tiebreak: list[str],
                   name: str = "seq") -> DataFrame:
@@ -27,7 +29,11 @@ def number_within(df: DataFrame, group: list[str], order: list[Column], tiebreak
     """
     gcols = [F.col(g) for g in group]
     ordering = [c.asc_nulls_last() for c in gcols] + order + [F.col(t).asc() for t in tiebreak]
-    ranged = df.repartitionByRange(*ordering).withColumn("__pid", F.spark_partition_id())
+    # The partition numbers are used twice, so they are written down: a second evaluation may
+    # draw other range bounds.
+    folder = new_run_folder(df.sparkSession, "numbering")
+    df.repartitionByRange(*ordering).withColumn("__pid", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     local_w = Window.partitionBy("__pid", *group).orderBy(*order, *[F.col(t) for t in tiebreak])
     local = ranged.withColumn("__local", F.row_number().over(local_w))
     counts = ranged.groupBy("__pid", *group).agg(F.count(F.lit(1)).alias("__n"))

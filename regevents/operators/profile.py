@@ -16,7 +16,7 @@ reaches the Spark driver.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,8 +78,10 @@ class ReleaseInfo:
 
     @property
     def label(self) -> str:
-        """The release's location name: year and month of its period."""
-        p = self.ref_period
+        """The release's location name: year and month of its period in UTC.
+
+        Spark hands timestamps to Python in the local time of the machine."""
+        p = self.ref_period.astimezone(timezone.utc) if self.ref_period else None
         return f"{p.year:04d}-{p.month:02d}" if p else "unknown"
 
 

@@ -109,7 +109,7 @@ def build(ws: Workspace, sel: Selection, pending_only: bool = False,
 
     Two selected releases with the same target fail the job; an empty selection changes nothing.
     """
-    run_time = run_time or datetime.now(timezone.utc).replace(tzinfo=None)
+    run_time = run_time or datetime.now(timezone.utc)
     m = mf.ensure(ws)
     picks = selected(m, sel).select("source_path", "source_filename", "target", "ingested_at").collect()
     targets = [p["target"] for p in picks]
@@ -132,7 +132,7 @@ def current_bronze(ws: Workspace, dataset: str) -> DataFrame:
         .select("source_path", "source_filename", "target", "ingested_at").collect()
     pending = [p for p in picks if p["ingested_at"] is None]
     if pending:
-        run_time = datetime.now(timezone.utc).replace(tzinfo=None)
+        run_time = datetime.now(timezone.utc)
         ingest(ws, ws.tables.rows_of(dataset), pending, run_time)
     m = ws.manifest.read()
     return releases.current_releases(m, dataset)

@@ -29,7 +29,6 @@ from ..functions import casts, dates
 from ..model import CATEGORICAL, EventSpec, MIN_DATED_SHARE_DEN, MIN_DATED_SHARE_NUM, upper_ascii
 from ..operators import events as ev
 from ..operators import keyed, releases
-from ..operators.joins import MAX_BROADCAST_ROWS
 from ..operators.profile import ColumnClass, ReleaseInfo, Target, VarInfo, classify
 from ..operators.stacking import merge_order, stack, widen
 from . import bronze as bp
@@ -157,12 +156,10 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
     all_attrs = merge_order([a for s in specs for a in attrs[s.event_name].values()])
 
     period_of = F.col("__ref_period")
-    if len(rels) > MAX_BROADCAST_ROWS:
-        raise ValueError("too many releases for one conversion")
     release_table = spark.createDataFrame(
         [(r.source_file, r.source_filename, r.ref_period, r.label) for r in rels],
         "source_file string, source_filename string, __ref_period timestamp, RELEASE string")
-    dated = bronze.join(F.broadcast(release_table), "source_file", "inner")
+    dated = bronze.join(release_table, "source_file", "inner")
 
     targets = [Target(a, a) for a in all_attrs]
     extra: dict[str, Column] = {}
@@ -382,7 +379,7 @@ def run(ws: Workspace, dataset: str, event_names: list[str], cumulative: bool =
         return Conversion({}, {}, [], {}, {}, {})
     rels = release_infos(ws, current, [upper_ascii(c) for c in ws.tables.rows_of(dataset).columns])
     conv = convert(read_bronze(ws, rels), rels, chosen)
-    when = datetime.now(timezone.utc).replace(tzinfo=None)
+    when = datetime.now(timezone.utc)
     rows = []
     for e, df in conv.events.items():
         loc = ws.silver_table(e)
