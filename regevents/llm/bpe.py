@@ -32,6 +32,8 @@ PLAIN = re.compile(r" ?[^\W\d_]+")
 WIDE = re.compile(r"\s \s")
 #: Words to look up at once.
 SLICE_WORDS = 100_000
+#: Merged words that a worker remembers.
+REMEMBERED = 300_000
 
 
 class Lexicon:
@@ -132,6 +134,7 @@ class Codec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.lexicon = lexicon
+        self.merged: dict[str, bytes] = {}
         symbols = {symbol: byte for byte, symbol in BYTE_SYMBOLS.items()}
         special = self.tokenizer.get_added_tokens_decoder()
         self.bytes = [b""] * self.tokenizer.get_vocab_size()
@@ -164,7 +167,11 @@ class Codec:
         ids = self.lexicon.find(distinct) if self.lexicon and distinct else {}
         for word in distinct:
             if word not in ids:
-                ids[word] = self.merge(word)
+                if word not in self.merged:
+                    if len(self.merged) >= REMEMBERED:
+                        self.merged.clear()
+                    self.merged[word] = self.merge(word)
+                ids[word] = self.merged[word]
         for words in texts:
             yield b"".join(map(ids.__getitem__, words))
 
