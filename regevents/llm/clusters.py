@@ -41,35 +41,54 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return keys.join(several.select("bucket"), "bucket", "left_semi")
 
 
+def open_members(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several groups, with the bucket's largest group and sizes."""
+    members = shared.join(groups, "node")
+    buckets = (members.groupBy("bucket", "root").agg(F.count("*").cast("double").alias("n"))
+               .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"),
+                                      F.sum("n").alias("size"), F.sum(F.col("n") * F.col("n")).alias("squares")))
+    return members.join(buckets.where("roots > 1").drop("roots"), "bucket")
+
+
+def pairs_with_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Each member with up to four leaders of its bucket; every turn has other leaders."""
+    order = [F.xxhash64("node", F.lit(2 * turn + k)) for k in range(2)]
+    leaders = members.groupBy("bucket").agg(F.array_distinct(F.array(*[
+        pick(F.struct("node", "root"), by) for by in order for pick in (F.min_by, F.max_by)])).alias("leaders"))
+    return members.join(leaders, "bucket").select("node", "root", F.explode("leaders").alias("other"))
+
+
+def pairs_left(members: DataFrame) -> DataFrame:
+    """All pairs of a bucket that aren't in one group yet, found from the members outside its largest group."""
+    outside = members.where("root <> main").select("bucket", F.struct("node", "root").alias("other"))
+    apart = (F.col("root") != F.col("other.root")) & ((F.col("root") == F.col("main")) | (F.col("node") < F.col("other.node")))
+    return members.join(outside, "bucket").where(apart).select("node", "root", "other")
+
+
 def linked(shared: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node, root`` for all nodes of ``shared``; ``similar`` keeps the pairs ``a, b`` that are links.
 
-    Four members lead each bucket and are compared with all others there, so work grows with
-    the bucket and not with its square. Buckets of up to three are thereby compared in full.
-    In larger ones other members lead in each further round, for those that aren't in one
-    group yet, until a round adds less than a thousandth of all links.
+    In each round four members lead each bucket and are compared with all others there, so a
+    large group of similar items is joined without its pairs. The last round compares
+    whatever isn't in one group yet, so no link is lost. It comes once it costs no more than
+    another round of leaders, or once leaders hardly find links any more.
     """
     groups = shared.select("node", F.col("node").alias("root")).distinct()
-    links, turn = 0, 0
+    links, new, turn = 0, 0, 0
     while True:
-        members = shared.join(groups, "node")
-        order = [F.xxhash64("node", F.lit(2 * turn + k)) for k in range(2)]
-        leaders = members.groupBy("bucket").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"),
-            F.array_distinct(F.array(*[pick(F.struct("node", "root"), by) for by in order
-                                       for pick in (F.min_by, F.max_by)])).alias("leaders"))
-        pairs = (members.join(leaders.where("low <> high").select("bucket", "leaders"), "bucket")
-                 .select("node", "root", F.explode("leaders").alias("leader"))
-                 .where("root <> leader.root")
-                 .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b"),
-                         F.greatest("root", "leader.root").alias("root_a"), F.least("root", "leader.root").alias("root_b"))
-                 .distinct())
-        found = staged(similar(pairs).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "links")
+        members = staged(open_members(shared, groups), "members")
+        rows, left = members.agg(F.count("*"), F.sum((F.col("size") - F.col("squares") / F.col("size")) / 2)).first()
+        if not rows:
+            return groups
+        last = left <= 4 * rows or new * 1000 < links
+        pairs = (pairs_left(members) if last else pairs_with_leaders(members, turn)).where("root <> other.root")
+        pairs = pairs.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"),
+                             F.greatest("root", "other.root").alias("root_a"), F.least("root", "other.root").alias("root_b"))
+        found = staged(similar(pairs.distinct()).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), "links")
         new = found.count()
-        if not new:
+        if new:
+            merged = components(found).select(F.col("node").alias("root"), F.col("root").alias("into"))
+            groups = staged(groups.join(merged, "root", "left").select("node", F.coalesce("into", "root").alias("root")), "groups")
+        if last:
             return groups
-        merged = components(found).select(F.col("node").alias("root"), F.col("root").alias("into"))
-        groups = staged(groups.join(merged, "root", "left").select("node", F.coalesce("into", "root").alias("root")), "groups")
         links, turn = links + new, turn + 1
-        if new * 1000 < links:
-            return groups
