@@ -12,8 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regevents.llm import (bpe, exact_dedup, language_id, language_model, line_dedup, near_dedup, packing, pii, quality,
-                           sharding)
+from regevents.llm import (bpe, clusters, exact_dedup, language_id, language_model, line_dedup, near_dedup, packing, pii,
+                           quality, sharding)
 
 SCHEMA = "doc_id long, text string, lang string, shard string, kept string"
 LONG = " ".join(f"word{i}" for i in range(400))
@@ -66,6 +66,18 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.mark_copies(empty).count() == 0
 
 
+def test_linking_finds_every_link_of_a_large_loose_bucket(spark):
+    """One group of 1000 alike nodes, a chain whose members are like their neighbours only, and loners."""
+    nodes = [*range(60), *range(100, 200, 2), *range(1000, 2000)]
+    shared = spark.createDataFrame([(7, node) for node in nodes] + [(8, 5), (8, 100)], "bucket long, node long")
+    found = clusters.linked(shared, lambda pairs: pairs.where("a - b = 1 or (a >= 1000 and b >= 1000)")).toPandas()
+    roots = dict(zip(found.node, found.root))
+    assert len(found) == len(nodes)
+    assert {roots[node] for node in range(60)} == {0}
+    assert {roots[node] for node in range(1000, 2000)} == {1000}
+    assert all(roots[node] == node for node in range(100, 200, 2))
+
+
 def test_near_copies(docs, empty):
     found = near_dedup.near_groups(docs).toPandas()
     classes = found.dropna(subset="doc_id").groupby("doc_id").class_id.first()
