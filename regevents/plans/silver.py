@@ -58,7 +58,8 @@ class Conversion:
     dropped: dict[str, list[str]]
     counts: dict[str, dict]
     specs: dict[str, EventSpec] = field(default_factory=dict)
-    skipped: dict[str, str] = field(default_factory=dict)
+    #: Why releases failed the date-loss rule: event type -> release file -> reason.
+    skipped: dict[str, dict[str, str]] = field(default_factory=dict)
 
 
 def _mode(v: VarInfo, cls: str) -> int:
@@ -135,8 +136,8 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
             skip_date_loss: bool = False) -> Conversion:
     """Plan the events of every spec over the releases' bronze rows (lazily, nothing written).
 
-    A release failing the date-loss rule fails the job, unless ``skip_date_loss`` leaves
-    out that event type instead and records why in ``Conversion.skipped``.
+    A release failing the date-loss rule fails the job. With ``skip_date_loss`` only that
+    release is left out of the event type, and ``Conversion.skipped`` records why.
     """
     spark = bronze.sparkSession
     for s in specs:
@@ -178,7 +179,7 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
                 targets.append(t)
     classes, counts = classify(dated, rels, targets, extra)
 
-    skipped: dict[str, str] = {}
+    skipped: dict[str, dict[str, str]] = {}
     for s in specs:
         if not s.event_time_col:
             continue
@@ -192,9 +193,8 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
                 msg = f"{s.event_name}: {r.source_filename}: {what}; failing values: {[x['raw'] for x in sample]}"
                 if not skip_date_loss:
                     raise DateLossError(msg)
-                skipped[s.event_name] = msg
-                break
-    specs = [s for s in specs if s.event_name not in skipped]
+                skipped.setdefault(s.event_name, {})[r.source_file] = msg
+    specs = [s for s in specs if len(skipped.get(s.event_name, {})) < len(rels)]
 
     # Per-release rules, joined by broadcast (one row per release).
     rule_fields = [T.StructField("source_file", T.StringType())]
@@ -263,7 +263,10 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
         d = event_date(s, period_of)
         rows = joined if pop is None else joined.where(pop)
         rows = rows.withColumn("__date", d).where(F.col("__date").isNotNull())
-        spec_attrs = merge_order(list(attrs[s.event_name].values()))
+        failed = skipped.get(s.event_name, {})
+        if failed:
+            rows = rows.where(~F.col("source_file").isin(*failed))
+        spec_attrs = merge_order([names for file, names in attrs[s.event_name].items() if file not in failed])
         key = ev.entity_key([key_expr(s, c) for c in s.key_columns])
         rel = ev.relations_struct([(k.entity, [key_expr(s, upper_ascii(c)) for c in k.columns])
                                    for k in s.secondary_keys])

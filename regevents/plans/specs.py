@@ -203,7 +203,9 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every catalogued dataset with rows, one event type per time variable.
 
     Cumulative datasets convert only their latest release. The result lists each event
-    type and release written, with its number of events and date range.
+    type and release written, with its number of events, date range and the location of the
+    event table. A release that would lose too many dates is listed with the reason and has
+    no events; the other releases of its event type are converted.
     """
     ws = open_workspace(spark, folder, label="catalogue")
     mf.build(ws)
@@ -217,11 +219,12 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
         cur = sv.bronze_current(ws, ds, cumulative=bool(row["cumulative"]))
         rels = sv.release_infos(ws, cur, [upper_ascii(c) for c in ws.tables.rows_of(ds).columns])
         conv = sv.convert(sv.read_bronze(ws, rels), rels, specs, skip_date_loss=True)
-        for name, reason in conv.skipped.items():
+        failed = [(name, file.rsplit("/", 1)[-1], 0, None, None, row["dataset"], reason, None)
+                  for name, files in conv.skipped.items() for file, reason in files.items()]
+        if failed:
             summaries.append(spark.createDataFrame(
-                [(name, None, 0, None, None, row["dataset"], reason)],
-                "EVENT string, source_filename string, n_events bigint, first_date date, last_date date, "
-                "dataset string, status string"))
+                failed, "EVENT string, source_filename string, n_events bigint, first_date date, last_date date, "
+                        "dataset string, status string, location string"))
         for name, df in conv.events.items():
             loc = ws.silver_table(name)
             sv.write_events(df, loc)
@@ -229,12 +232,12 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
             summaries.append(back.groupBy("EVENT", "source_filename").agg(
                 F.count(F.lit(1)).alias("n_events"), F.min("DATE").alias("first_date"),
                 F.max("DATE").alias("last_date")).withColumn("dataset", F.lit(row["dataset"]))
-                .withColumn("status", F.lit("converted")))
+                .withColumn("status", F.lit("converted")).withColumn("location", F.lit(loc)))
     res = summaries[0]
     for s in summaries[1:]:
         res = res.unionByName(s)
     return res.select(F.col("EVENT").alias("event_name"), "dataset", "source_filename", "n_events",
-                      "first_date", "last_date", "status")
+                      "first_date", "last_date", "status", "location")
 
 
 # Reference SQL (DuckDB) for the catalogue report -------------------------------------

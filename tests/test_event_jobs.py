@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pandas as pd
 import pytest
 
+from regevents.model import EventSpec
 from regevents.plans import analysis, bronze, manifest, silver
 
 
@@ -94,3 +96,27 @@ def test_silver_job_start_runs_on_odd_tables(spark, odd):
     out = silver.silver_job_start(spark, odd)
     assert out.where("DATE IS NULL").count() == 0
     assert re.match(r"^WERKBAANTAB", out.first()["source_filename"])
+
+
+def test_release_that_loses_dates_is_left_out_alone(spark):
+    """Made-up releases: of five rows, all are dated in the first and four (exactly 80%) in the second."""
+    dated = [("2020", i, "20200105") for i in range(5)]
+    lossy = [("2021", i, "20210105" if i else "unknown") for i in range(5)]
+    rows = spark.createDataFrame([(f"/raw/{year}.sav", i, date, 1.5) for year, i, date in dated + lossy],
+                                 "source_file string, ID bigint, DAY string, PAY double")
+    header = [silver.VarInfo("ID", "double", None, "ID"), silver.VarInfo("DAY", "string", None, "DAY"),
+              silver.VarInfo("PAY", "double", None, "PAY")]
+    releases = [silver.ReleaseInfo(f"/raw/{year}.sav", f"{year}.sav", datetime(year, 1, 1), 1, None, header)
+                for year in (2020, 2021)]
+    spec = EventSpec(event_name="PAID", dataset="PAY", primary_entity="person", primary_key=("ID",),
+                     event_time_col="DAY", event_time_fmt="%Y%m%d")
+
+    found = silver.convert(rows, releases, [spec], skip_date_loss=True)
+    events = found.events["PAID"].toPandas()
+    assert sorted(events.PERSON_ID) == [0, 1, 2, 3, 4] and set(events.source_filename) == {"2020.sav"}
+    assert list(found.skipped["PAID"]) == ["/raw/2021.sav"]
+    assert "4 of 5 rows dated" in found.skipped["PAID"]["/raw/2021.sav"]
+    with pytest.raises(silver.DateLossError, match="2021.sav"):
+        silver.convert(rows, releases, [spec])
+    assert "PAID" not in silver.convert(rows.where("source_file like '%2021%'"), releases[1:], [spec],
+                                        skip_date_loss=True).events
