@@ -311,7 +311,9 @@ def read_events(spark: SparkSession, location: str, key: str | None = None) -> D
     try:
         df = spark.read.option("mergeSchema", "true").parquet(location)
         df = df.withColumn("RELEASE", F.col("RELEASE").cast("string"))
-    except Exception:
+    except Exception as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
         df = _read_by_release(spark, location)
     key = key or df.columns[0]
     return df.select(key, "EVENT", "DATE", "RELATIONS", "NOTE", "source_filename", "RELEASE")

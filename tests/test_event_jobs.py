@@ -120,3 +120,15 @@ def test_release_that_loses_dates_is_left_out_alone(spark):
         silver.convert(rows, releases, [spec])
     assert "PAID" not in silver.convert(rows.where("source_file like '%2021%'"), releases[1:], [spec],
                                         skip_date_loss=True).events
+
+
+def test_event_table_reads_releases_of_differing_types_and_reports_a_missing_one(spark, tmp_path):
+    for release, note in (("2020-01", "1.5d"), ("2021-01", "'a'")):
+        spark.sql(f"SELECT 1L PERSON_ID, DATE'2020-01-01' DATE, NULL RELATIONS, named_struct('PAY', {note}) NOTE, "
+                  "'file' source_filename").selectExpr("PERSON_ID", "DATE", "CAST(RELATIONS AS INT) RELATIONS", "NOTE",
+                                                       "source_filename").write.parquet(
+            f"{tmp_path}/events/EVENT=PAID/RELEASE={release}")
+    found = silver.read_events(spark, f"{tmp_path}/events")
+    assert {(r["RELEASE"], r["NOTE"]["PAY"]) for r in found.collect()} == {("2020-01", "1.5"), ("2021-01", "a")}
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        silver.read_events(spark, f"{tmp_path}/none")

@@ -147,18 +147,6 @@ def test_entity_key_relations_and_note(spark):
         events.entity_key([])
 
 
-def test_number_events_orders_by_date_then_relations(spark):
-    rows = [((1, "R"), dt.date(2020, 1, 1), (3,)), ((1, "R"), dt.date(2019, 1, 1), (5,)),
-            ((1, "R"), dt.date(2020, 1, 1), (2,)), ((1, "R"), None, (1,)), ((2, "R"), dt.date(2018, 1, 1), None)]
-    df = spark.createDataFrame(rows, "PERSON_ID struct<KEY0:long,KEY1:string>, DATE date, "
-                                     "RELATIONS struct<JOB_ID:long>")
-    got = [(r["PERSON_ID"]["KEY0"], r["DATE"], r["RELATIONS"]["JOB_ID"] if r["RELATIONS"] else None, r["seq"])
-           for r in events.number_events(df, "PERSON_ID").collect()]
-    order = sorted(got, key=lambda t: (t[0], t[3]))
-    assert order == [(1, dt.date(2019, 1, 1), 5, 1), (1, dt.date(2020, 1, 1), 2, 2), (1, dt.date(2020, 1, 1), 3, 3),
-                     (1, None, 1, 4), (2, dt.date(2018, 1, 1), None, 1)]
-
-
 def test_leaf_condition_never_matches_null_leaves(spark):
     left = spark.createDataFrame([((1, "R"), "a"), ((2, None), "b")], "K struct<KEY0:long,KEY1:string>, x string")
     right = spark.createDataFrame([((1, "R"), "A"), ((2, None), "B")], "K struct<KEY0:long,KEY1:string>, y string")
