@@ -72,9 +72,9 @@ def shingle_units(words: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     n = len(words)
     total, whole = np.zeros(n, np.uint64), np.ones(n, bool)
     for k in range(SHINGLE_WORDS):
-        same = np.zeros(n, bool)
-        same[:n - k] = docs[k:] == docs[:n - k]
-        total[same] += words[k:][same[:n - k]] * np.uint64(pow(BASE, k + 1, 2**64))
+        same, left = np.zeros(n, bool), max(n - k, 0)
+        same[:left] = docs[k:] == docs[:left]
+        total[same] += words[k:][same[:left]] * np.uint64(pow(BASE, k + 1, 2**64))
         whole &= same
     opens = np.ones(n, bool)
     opens[1:] = docs[1:] != docs[:-1]

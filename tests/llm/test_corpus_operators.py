@@ -88,6 +88,12 @@ def test_near_copies(docs, empty):
     assert near_dedup.near_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("text", ["one", "one two", "one two three", "one two three four"])
+def test_near_copies_of_a_single_short_text(spark, text):
+    found = near_dedup.near_groups(spark.createDataFrame([(1, text)], "doc_id long, text string").coalesce(1)).collect()
+    assert [(row.class_id, row.class_size, row.kept) for row in found] == [(1, 1, True)]
+
+
 def test_personal_data():
     finder = pii.Finder()
     text = "a@b.c@d.e 1.2.3.4.5 999.1.1.1 and 4111 1111 1111 1111 +1 (988) 555-2485 IBAN DE89 3704 0044 0532 0130 00"
