@@ -151,6 +151,20 @@ def test_lines_in_groups(docs, empty):
     assert line_dedup.line_groups(empty).count() == 0
 
 
+def test_every_similar_line_is_found(spark):
+    """Made-up lines, each with a copy that has about a sixth of its words changed, left out or added."""
+    rng, rows = np.random.default_rng(5), []
+    for i in range(300):
+        words = [f"w{int(x)}" for x in rng.zipf(1.3, 7 + i % 40) % 5000]
+        copy = list(words)
+        for at in rng.choice(len(words), max(1, len(words) // 6), replace=False):
+            copy[at] = ("", f"new{at}", f"{copy[at]} more")[i % 3]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(filter(None, copy)))]
+    found = line_dedup.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    classes = found.set_index("doc_id").class_doc_id
+    assert [i for i in range(300) if classes[2 * i] != classes[2 * i + 1]] == []
+
+
 def test_model_gradient_and_scores(docs):
     model = language_model.RecurrentModel()
     words = np.random.default_rng(0).integers(0, 1600, (4, 6))
