@@ -165,6 +165,12 @@ def test_every_similar_line_is_found(spark):
     assert [i for i in range(300) if classes[2 * i] != classes[2 * i + 1]] == []
 
 
+def test_lines_exactly_at_the_threshold_are_similar(spark):
+    rows = [(1, "a b c d e"), (2, "a b x d e"), (3, "k l m n o p q r s t"), (4, "k l y n o p q z s t"), (5, "a b x y e")]
+    found = line_dedup.line_groups(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert dict(zip(found.doc_id, found.class_doc_id)) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 1}
+
+
 def test_model_gradient_and_scores(docs):
     model = language_model.RecurrentModel()
     words = np.random.default_rng(0).integers(0, 1600, (4, 6))
