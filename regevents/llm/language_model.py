@@ -4,7 +4,8 @@ The network reads a document word by word and gives each next word a probability
 steps: its class, then the word within the class. Rare words share one place in the
 vocabulary; their part is told apart by corpus counts, so all words have a proper probability.
 It is trained in numpy, by backpropagation through windows of ``WINDOW`` words, and its state
-passes from one window to the next.
+passes from one window to the next. All training rows take part, each in the task that reads it:
+in every round the tasks go on from shared weights, and the mean of theirs is shared next.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ END = ""
 CLASSES, MEMBERS, HIDDEN = 40, 40, 24
 #: Words whose counts every worker holds; the others' counts are joined.
 COMMON = 50_000
-#: The network learns from about this many training documents.
-SAMPLE = 400
 WINDOW, STREAMS, EPOCHS, RATE = 16, 32, 2, 0.01
 #: Documents that are scored side by side.
 ABREAST = 256
@@ -91,24 +90,29 @@ class RecurrentModel:
             dh = dh * z + du @ self.p["u"].T
         return h, g, loss
 
-    def train(self, words: np.ndarray) -> None:
-        """Adam over parallel streams of one long sequence; windows overlap by the next word."""
-        length = len(words) // STREAMS
-        if length < 2:
-            return
-        streams = words[:length * STREAMS].reshape(STREAMS, length)
+    def train(self, blocks: Iterator[np.ndarray]) -> int:
+        """Adam over blocks of whole texts, each block in parallel streams. Returns the number of words.
+
+        A stream ends with the first word of the next one. The last goes on from the block's
+        beginning, whose first word so follows an end, like that of any text.
+        """
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}
-        square, turn = {k: np.zeros_like(v) for k, v in self.p.items()}, 0
-        for _ in range(EPOCHS):
-            h = np.zeros((STREAMS, HIDDEN), np.float32)
-            for start in range(0, length - 1, WINDOW):
+        square, turn, total = {k: np.zeros_like(v) for k, v in self.p.items()}, 0, 0
+        for words in blocks:
+            total += len(words)
+            rows = min(STREAMS, len(words))
+            length = -(-len(words) // max(1, rows))
+            streams = words[(np.arange(rows)[:, None] * length + np.arange(length + 1)) % max(1, len(words))]
+            h = np.zeros((rows, HIDDEN), np.float32)
+            for start in range(0, length, WINDOW):
                 h, g, _ = self.gradients(h, streams[:, start:start + WINDOW + 1])
                 turn += 1
                 for k, v in g.items():
-                    v = np.clip(v / STREAMS, -1, 1)
+                    v = np.clip(v / rows, -1, 1)
                     mean[k] = 0.9 * mean[k] + 0.1 * v
                     square[k] = 0.99 * square[k] + 0.01 * v * v
                     self.p[k] -= RATE * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(square[k] / (1 - 0.99**turn)) + 1e-6)
+        return total
 
     def score(self, texts: list[np.ndarray], start: int) -> np.ndarray:
         """Natural log-likelihood of each whole text; ``start`` is read before its first word."""
@@ -143,11 +147,41 @@ def words_of(text: str | None) -> list[str]:
     return [*filter(None, plain(text).split(" ")), END]
 
 
+def trained(texts: DataFrame, places: dict[str, int]) -> RecurrentModel:
+    """The network after EPOCHS rounds over all rows of the single column ``texts``.
+
+    Each task's weights count by its number of words. They are summed in a tree, so the driver
+    gets few of them.
+    """
+    model = RecurrentModel()
+    for _ in range(EPOCHS):
+        sent = texts.sparkSession.sparkContext.broadcast((model, places))
+
+        def learn(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+            shared, places = sent.value
+            own = RecurrentModel()
+            own.p = {k: v.copy() for k, v in shared.p.items()}
+            n = own.train(np.fromiter((places.get(word, 0) for text in batch.iloc[:, 0] for word in words_of(text)), np.int64)
+                          for batch in batches)
+            if n:
+                yield pd.DataFrame({"n": [n], "weights": [np.concatenate([v.ravel() for v in own.p.values()]).tobytes()]})
+
+        add = lambda one, other: (one[0] + other[0], one[1] + other[1])
+        n, total = (texts.mapInPandas(learn, "n long, weights binary").rdd
+                    .map(lambda row: (row.n, row.n * np.frombuffer(row.weights, np.float32).astype(np.float64)))
+                    .treeAggregate((0, 0.0), add, add))
+        if n:
+            ends = np.cumsum([v.size for v in model.p.values()])[:-1]
+            model = RecurrentModel()
+            model.p = {k: part.reshape(v.shape).astype(np.float32)
+                       for (k, v), part in zip(model.p.items(), np.split(total / n, ends))}
+    return model
+
+
 def score_documents(docs: DataFrame, train: str = "not held_out", text_col: str = "text") -> DataFrame:
     """Add ``n_tokens, n_known, train_tokens, base_score, score`` to the other columns of ``docs``.
 
-    ``train`` chooses the rows to learn from. Counts cover all of their words; the network sees
-    about SAMPLE of them. NULL is an empty text, which has its end alone. Without any training
+    ``train`` chooses the rows to learn from. NULL is an empty text, which has its end alone. Without any training
     row, all words are unknown.
     """
     spark = docs.sparkSession
@@ -162,11 +196,7 @@ def score_documents(docs: DataFrame, train: str = "not held_out", text_col: str
     for word in [END, *[w for w in common if w != END]][:CLASSES * MEMBERS - 1]:
         places[word] = len(places) + 1
     places = dict(places)
-    rows = learned.select(F.col(f"`{text_col}`").alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * SAMPLE / max(1, learned.count()))
-    sample = [places.get(word, 0) for row in rows.toLocalIterator() for word in words_of(row.text)]
-    model = RecurrentModel()
-    model.train(np.array(sample, np.int64))
+    model = trained(learned.select(F.col(f"`{text_col}`").alias("text")), places)
 
     rare_n = n - sum(common.get(word, 0) for word in places)
     rare_total = float(np.log10(rare_n + 0.1 * (v - len(set(places) & set(common)) + 1)))

@@ -186,3 +186,12 @@ def test_model_gradient_and_scores(docs):
         assert abs((losses[0] - losses[1]) / 2e-4 - gradient[name][at]) < 1e-3
     found = language_model.score_documents(docs.select("doc_id", "text"), "doc_id % 2 = 0").toPandas()
     assert len(found) == len(TEXTS) + 2 and np.isfinite(found.score).all() and (found.score < 0).all()
+
+
+def test_network_learns_from_all_rows(spark):
+    """Ten groups of equal texts, each with its own order of the same words."""
+    orders = [np.random.default_rng(i).permutation(12) for i in range(10)]
+    texts = [" ".join(f"g{i}w{k}" for k in order) for i, order in enumerate(orders)]
+    docs = spark.createDataFrame([(i, texts[i % 10]) for i in range(8000)], "doc_id long, text string").coalesce(2)
+    found = language_model.score_documents(docs, "true").where("doc_id < 10").toPandas()
+    assert (found.score > found.base_score / 2).all()
