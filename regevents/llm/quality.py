@@ -1,15 +1,19 @@
 """Quality rules whose cut-offs are certain to spare good documents.
 
 Each rule compares one measure of a text with a cut-off. Labelled documents decide how strict
-the cut-off may be: a rule must reject at most ``RISK`` of the good documents of a stratum.
-For each cut-off of a grid, the exact binomial tail gives the probability of as few
-rejections in the labelled holdout if the true rate were higher. All tests of all strata
-share the allowed error (Bonferroni), so with a probability of ``1 - ERROR`` every cut-off in
-use keeps its promise. Where no cut-off passes, the rule stays off.
+the cut-offs may be: all rules together must reject at most ``RISK`` of the good documents of a
+stratum. Whole sets of cut-offs are tested in a fixed order, from loose to strict, until the first
+one fails. The exact binomial tail gives the probability of as few rejections in the labelled
+holdout if the true rate were higher. An order fixed beforehand needs no correction for the
+number of its tests, so only the strata share the allowed error (Bonferroni). With a
+probability of ``1 - ERROR`` every stratum keeps the promise. Where no set passes, the rules stay off.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,9 @@ GRID = {
     "symbols": [0.01, 0.02, 0.05, 0.1, 0.3],
     "word_length": [7.0, 8.0, 10.0, 12.0, 15.0],
 }
+#: Each entry makes one rule a step stricter. What good prose hardly ever breaks comes first, so
+#: that a later step can't keep it off.
+ORDER = [*["symbols"] * 5, "duplicate_lines", *["word_length"] * 5, *["repeated"] * 6, *["duplicate_lines"] * 4]
 
 
 def repeated_words(words: Column) -> Column:
@@ -89,22 +96,31 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.exp(F.aggregate(steps, F.struct(start.alias("term"), start.alias("sum")), add, lambda acc: acc["sum"]))
 
 
+def rule_sets() -> list[dict[str, float]]:
+    """Whole sets of cut-offs, loose ones first. Each adds a rule or makes one stricter."""
+    left, sets = {rule: list(cutoffs) for rule, cutoffs in GRID.items()}, [{}]
+    for rule in ORDER:
+        sets.append(sets[-1] | {rule: left[rule].pop()})
+    return sets[1:]
+
+
 def safe_cutoffs(good: DataFrame, stratum: str, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """``stratum, rule, cutoff``: the strictest safe cut-off of each rule.
+    """``stratum, rule, cutoff``: the cut-offs of the last rule set before the first that fails.
 
-    ``good`` holds the measures of labelled good documents. Each rule gets an equal part of
-    ``risk``. Only counts by stratum and cut-off are gathered.
+    ``good`` holds the measures of labelled good documents. Only counts by stratum and rule set
+    are gathered.
     """
-    values = rule_values()
-    tests = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), (values[rule] > cutoff).alias("hit"))
-                      for rule, cutoffs in GRID.items() for cutoff in cutoffs])
-    counts = (good.select(F.col(stratum).alias("stratum"), F.explode(tests).alias("t"))
-              .groupBy("stratum", "t.rule", "t.cutoff")
-              .agg(F.sum(F.col("t.hit").cast("long")).alias("hits"), F.count("*").alias("n")))
-    counts = staged(counts, "rule-tests")
-    n_tests = max(1, counts.count())
-    passed = counts.where(binomial_tail(F.col("hits"), F.col("n"), risk / len(GRID)) <= error / n_tests)
-    return passed.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    values, sets = rule_values(), rule_sets()
+    rejected = [reduce(or_, [values[rule] > cutoff for rule, cutoff in chosen.items()]) for chosen in sets]
+    counts = staged(good.groupBy(F.col(stratum).alias("stratum")).agg(F.count("*").alias("n"), F.array(*[
+        F.count_if(hit) for hit in rejected]).alias("hits")), "rule-tests")
+    level = error / max(1, counts.count())
+    tests = counts.select("stratum", "n", F.posexplode("hits").alias("place", "hits"))
+    failed = F.when(binomial_tail(F.col("hits"), F.col("n"), risk) > level, F.col("place"))
+    passed = tests.groupBy("stratum").agg(F.coalesce(F.min(failed), F.lit(len(sets))).alias("passed"))
+    cutoffs = F.array(*[F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"))
+                                  for rule, cutoff in chosen.items()]) for chosen in sets])
+    return passed.where("passed > 0").select("stratum", F.inline(F.get(cutoffs, F.col("passed") - 1)))
 
 
 def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -145,6 +145,16 @@ def test_binomial_tail_and_quality(spark, docs):
     assert found.kept[6] and found.n_words[0] == 0
 
 
+def test_few_clean_labels_are_enough_for_rules(spark):
+    """Made-up texts: in each of four languages 220 good ones, and one full of symbols."""
+    words = " ".join(f"word{i}" for i in range(60))
+    rows = [(1000 * k + i, words + " #*$%" * 20 * (i == 220), lang) for k, lang in enumerate(("de", "en", "es", "fr"))
+            for i in range(221)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality.judge(docs, docs.select("doc_id", F.when(F.col("doc_id") % 1000 < 220, 1).otherwise(0).alias("quality")))
+    assert {row.doc_id for row in found.where("not kept").collect()} == {220, 1220, 2220, 3220}
+
+
 def test_lines_in_groups(docs, empty):
     found = line_dedup.line_groups(docs).toPandas().groupby(["doc_id", "line"]).class_doc_id.first()
     assert found[8, 1] == 6 and found[4, 0] == 3
