@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regevents.llm.staging import staged
+from regevents.llm.staging import small_batches, staged
 from regevents.session import new_run_folder
 
 #: First bytes of a skippable frame with a dictionary, of any skippable frame, and of a compressed one.
@@ -232,7 +232,8 @@ def write_archives(captures: DataFrame, archive_bytes: int = ARCHIVE_BYTES) -> D
             yield pa.RecordBatch.from_pydict(dict(zip(("path", "records", "bytes"), map(list, zip(*done)))))
 
     made = captures.select("record_id", "uri", "payload", "digest", "size", "refers_to").mapInArrow(write, ARCHIVE_SCHEMA)
-    return staged(made, "archive-list")
+    with small_batches(captures.sparkSession):
+        return staged(made, "archive-list")
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
