@@ -55,3 +55,21 @@ def group_sizes(df: DataFrame, group: list[str], name: str = "n") -> DataFrame:
         .select(*[F.col(g).alias(f"__s_{i}") for i, g in enumerate(group)], name)
     cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"__s_{i}")) for i, g in enumerate(group)])
     return df.join(sizes, cond, "left").drop(*[f"__s_{i}" for i in range(len(group))])
+
+
+def with_previous(df: DataFrame, group: str, order: list[str], name: str = "previous") -> DataFrame:
+    """Add ``name``: a struct of the ``order`` columns of the row before, within the group; NULL for its first.
+
+    Rows must be distinct on ``group`` and ``order``, which hold no NULL. As in ``number_within``, a
+    hot group is spread over several tasks. Only groups that cross a partition boundary take
+    their first predecessor from another partition, at most one for each partition.
+    """
+    folder = new_run_folder(df.sparkSession, "neighbours")
+    df.repartitionByRange(group, *order).withColumn("__pid", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
+    ends = ranged.groupBy("__pid", group).agg(F.max(F.struct(*order)).alias("__end"))
+    carried = ends.withColumn("__carried", F.lag("__end").over(Window.partitionBy(group).orderBy("__pid"))) \
+        .where(F.col("__carried").isNotNull()).select("__pid", group, "__carried")
+    local = F.lag(F.struct(*order)).over(Window.partitionBy("__pid", group).orderBy(*order))
+    return ranged.withColumn(name, local).join(F.broadcast(carried), ["__pid", group], "left") \
+        .withColumn(name, F.coalesce(name, "__carried")).drop("__pid", "__carried")

@@ -15,25 +15,13 @@ from ..functions import casts, dates, names
 from ..operators import keyed
 from ..operators.joins import leaf_condition
 from ..operators.numbering import group_sizes, number_within
-from . import manifest as mf
 from . import profiles as pr
 from . import silver as sv
+from .stored import SOURCES, event_lake
 from .workspace import Workspace, open_workspace
 
-ALL_EVENTS = {
-    "WERKBAANTAB": (["JOB_START", "JOB_END"], False),
-    "INKOMENTAB": (["INCOME"], False),
-    "ADRESHISTBUS": (["MOVE_IN"], True),
-    "VERWANTNETTAB": (["KIN_TIE"], False),
-}
-
-
-def build_events(ws: Workspace, datasets: list[str]) -> None:
-    """Convert the named datasets' current releases into their event tables."""
-    mf.ensure(ws)
-    for d in datasets:
-        event_names, cumulative = ALL_EVENTS[d]
-        sv.run(ws, d, event_names, cumulative=cumulative)
+#: Event types whose entity is a person with a plain number as key.
+PERSON_EVENTS = ["JOB_START", "JOB_END", "INCOME", "MOVE_IN"]
 
 
 def events(ws: Workspace, event: str, with_position: bool = False) -> DataFrame:
@@ -44,24 +32,18 @@ def events(ws: Workspace, event: str, with_position: bool = False) -> DataFrame:
     return df
 
 
-def _lake(spark: SparkSession, folder: str, datasets: list[str], label: str) -> Workspace:
-    ws = open_workspace(spark, folder, label=label)
-    build_events(ws, datasets)
-    return ws
-
-
 def registered_job_start_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Number of job-start events of registered persons, and the first and last start date."""
-    ws = _lake(spark, folder, ["WERKBAANTAB"], "summary")
+    ws = event_lake(spark, folder, ["JOB_START"])
     return events(ws, "JOB_START").agg(F.count(F.lit(1)).alias("n_events"), F.min("DATE").alias("first_date"),
                                         F.max("DATE").alias("last_date"))
 
 
 def event_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """Earliest and latest date and number of events of each event type."""
-    ws = _lake(spark, folder, list(ALL_EVENTS), "date-range")
+    ws = event_lake(spark, folder, list(SOURCES))
     parts = [events(ws, e).select("EVENT", "DATE") for e in
-             ["JOB_START", "JOB_END", "INCOME", "MOVE_IN", "KIN_TIE"]]
+             SOURCES]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
@@ -71,7 +53,7 @@ def event_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def note_null_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of NULLs in each NOTE field of the job-start events, over all rows."""
-    ws = _lake(spark, folder, ["WERKBAANTAB"], "null-rate")
+    ws = event_lake(spark, folder, ["JOB_START"])
     df = events(ws, "JOB_START")
     fields = df.schema["NOTE"].dataType.fieldNames()
     wide = df.agg(*[F.avg(F.col(f"NOTE.{f}").isNull().cast("double")).alias(f) for f in fields])
@@ -80,7 +62,7 @@ def note_null_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_order(spark: SparkSession, folder: str) -> DataFrame:
     """Job-start events in event order, numbered within each person."""
-    ws = _lake(spark, folder, ["WERKBAANTAB"], "order")
+    ws = event_lake(spark, folder, ["JOB_START"])
     df = events(ws, "JOB_START", with_position=True).select(
         "PERSON_ID", "DATE", F.col("RELATIONS.JOB_ID").alias("JOB_ID"),
         F.col("RELATIONS.COMPANY_ID").alias("COMPANY_ID"), "__file", "__pos")
@@ -91,10 +73,10 @@ def event_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's events of all types in date order, with the person's number of events."""
-    ws = _lake(spark, folder, ["WERKBAANTAB", "INKOMENTAB", "ADRESHISTBUS"], "timeline")
+    ws = event_lake(spark, folder, PERSON_EVENTS)
     parts = [events(ws, e, with_position=True).select("PERSON_ID", "EVENT", "DATE", "source_filename",
                                                       "__file", "__pos")
-             for e in ["JOB_START", "JOB_END", "INCOME", "MOVE_IN"]]
+             for e in PERSON_EVENTS]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
@@ -108,7 +90,7 @@ def person_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_spells_paired(spark: SparkSession, folder: str) -> DataFrame:
     """Each job's distinct start matched with each later-or-equal distinct end, with the days between."""
-    ws = _lake(spark, folder, ["WERKBAANTAB"], "spells")
+    ws = event_lake(spark, folder, ["JOB_START", "JOB_END"])
     key = ["source_filename", "PERSON_ID", "JOB_ID"]
 
     def distinct_of(e: str, name: str) -> DataFrame:
@@ -144,7 +126,7 @@ def join_flat_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_struct_key(spark: SparkSession, folder: str) -> DataFrame:
     """2023 income rows with a struct person key joined to the 2023 family-tie events, leaf by leaf."""
-    ws = _lake(spark, folder, ["VERWANTNETTAB"], "struct-join")
+    ws = event_lake(spark, folder, ["KIN_TIE"])
     inc_file = _current_2023(ws, "INKOMENTAB")
     kin_file = _current_2023(ws, "VERWANTNETTAB").rsplit("/", 1)[-1]
     inc = ws.tables.rows_of("INKOMENTAB").where(F.col("source_file") == inc_file).select(
@@ -158,7 +140,7 @@ def join_struct_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_relation_to_entity(spark: SparkSession, folder: str) -> DataFrame:
     """2023 family ties joined through the related person's key to that person's 2023 income event."""
-    ws = _lake(spark, folder, ["VERWANTNETTAB", "INKOMENTAB"], "relation-join")
+    ws = event_lake(spark, folder, ["KIN_TIE", "INCOME"])
     kin_file = _current_2023(ws, "VERWANTNETTAB").rsplit("/", 1)[-1]
     inc_file = _current_2023(ws, "INKOMENTAB").rsplit("/", 1)[-1]
     ties = events(ws, "KIN_TIE").where(F.col("source_filename") == kin_file).select(
@@ -183,8 +165,8 @@ def event_counts(ev: DataFrame) -> DataFrame:
 
 def person_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per person and event type: number of events and first and last date, the base of cohort selection."""
-    ws = _lake(spark, folder, ["WERKBAANTAB", "INKOMENTAB", "ADRESHISTBUS"], "event-counts")
-    parts = [events(ws, e).select("PERSON_ID", "EVENT", "DATE") for e in ["JOB_START", "JOB_END", "INCOME", "MOVE_IN"]]
+    ws = event_lake(spark, folder, PERSON_EVENTS)
+    parts = [events(ws, e).select("PERSON_ID", "EVENT", "DATE") for e in PERSON_EVENTS]
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
@@ -217,7 +199,7 @@ def kin_income_by_year(spark: SparkSession, folder: str) -> DataFrame:
     Ties come from every current family-network release and are matched to the relative's
     income event of the same year through the nested relation key.
     """
-    ws = _lake(spark, folder, ["VERWANTNETTAB", "INKOMENTAB"], "kin-income")
+    ws = event_lake(spark, folder, ["KIN_TIE", "INCOME"])
     ties = events(ws, "KIN_TIE").select(
         F.col("PERSON_ID.KEY0").alias("PERSON"), F.col("PERSON_ID.KEY1").alias("PERSON_KIND"),
         F.col("RELATIONS.PERSON_ID.KEY0").alias("RELATIVE"), F.col("RELATIONS.PERSON_ID.KEY1").alias("RELATIVE_KIND"),
@@ -269,7 +251,7 @@ def lineage_drift(spark: SparkSession, folder: str) -> DataFrame:
     All four datasets are converted first; their lineage records say how each release's
     attributes were classified, so a release whose layout or classes moved stands out.
     """
-    ws = _lake(spark, folder, list(ALL_EVENTS), "lineage-drift")
+    ws = event_lake(spark, folder, list(SOURCES))
     return note_type_changes(ws.lineage.read())
 
 

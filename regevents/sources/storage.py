@@ -26,6 +26,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def state(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Bytes and time of the last change of a file or folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    return fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from regevents.plans import analysis, bronze, manifest, profiles, specs
+from regevents.plans import analysis, bronze, cohorts, history, manifest, profiles, specs
 
 CASES = [
     (manifest.file_inventory, manifest.FILE_INVENTORY_SQL),
@@ -30,6 +30,9 @@ CASES = [
     (analysis.primary_key_check, analysis.PRIMARY_KEY_CHECK_SQL),
     (specs.undated_datasets, specs.UNDATED_DATASETS_SQL),
     (bronze.upper_columns, bronze.UPPER_COLUMNS_SQL),
+    (cohorts.employer_flows, cohorts.EMPLOYER_FLOWS_SQL),
+    (cohorts.person_year_panel, cohorts.PERSON_YEAR_PANEL_SQL),
+    (history.cumulative_history_check, history.CUMULATIVE_HISTORY_CHECK_SQL),
 ]
 
 
