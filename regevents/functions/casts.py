@@ -17,6 +17,21 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_whole(c: Column, numeric: bool = False) -> Column:
+    """Whether a non-NULL id can become a 64-bit integer."""
+    if numeric:
+        d = c.cast("double")
+        return ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.2e18)
+    text = strip_space(c)
+    return text.rlike(WHOLE_PATTERN) & text.try_cast("bigint").isNotNull()
+
+
+def is_number(c: Column) -> Column:
+    """Whether non-NULL text reads as a decimal number."""
+    text = strip_space(c)
+    return text.rlike(NUMBER_PATTERN) & text.try_cast("double").isNotNull()
+
+
 def strict_bigint(c: Column | str, name: str, numeric: bool = False) -> Column:
     """An id as a 64-bit integer; a non-NULL value that is not a whole number fails the job.
 
@@ -25,16 +40,11 @@ def strict_bigint(c: Column | str, name: str, numeric: bool = False) -> Column:
     """
     col = _c(c)
     if numeric:
-        d = col.cast("double")
-        ok = ~F.isnan(d) & (d == F.floor(d)) & (F.abs(d) < 9.2e18)
-        value = d.cast("bigint")
-        return F.when(col.isNull(), F.lit(None).cast("bigint")).when(ok, value).otherwise(
+        return F.when(col.isNull(), F.lit(None).cast("bigint")).when(is_whole(col, True), col.cast("bigint")).otherwise(
             F.raise_error(F.concat(F.lit(f"id column {name} holds a value that is no whole number: "),
                                    col.cast("string"))).cast("bigint"))
-    text = strip_space(col)
-    value = text.try_cast("bigint")
-    ok = text.rlike(WHOLE_PATTERN) & value.isNotNull()
-    return F.when(col.isNull(), F.lit(None).cast("bigint")).when(ok, value).otherwise(
+    return F.when(col.isNull(), F.lit(None).cast("bigint")) \
+        .when(is_whole(col), strip_space(col).try_cast("bigint")).otherwise(
         F.raise_error(F.concat(F.lit(f"id column {name} holds a value that is no whole number: '"),
                                col, F.lit("'"))).cast("bigint"))
 
@@ -55,9 +65,8 @@ def nan_to_null(c: Column | str) -> Column:
 def strict_double(c: Column | str, name: str) -> Column:
     """Text to double; a non-NULL value that does not read as a number fails the job."""
     col = _c(c)
-    text = strip_space(col)
-    d = text.try_cast("double")
-    return F.when(col.isNull(), F.lit(None).cast("double")).when(text.rlike(NUMBER_PATTERN) & d.isNotNull(), d) \
+    return F.when(col.isNull(), F.lit(None).cast("double")) \
+        .when(is_number(col), strip_space(col).try_cast("double")) \
         .otherwise(F.raise_error(F.concat(F.lit(f"labelled continuous column {name} holds text: '"),
                                           col, F.lit("'"))).cast("double"))
 

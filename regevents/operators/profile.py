@@ -144,6 +144,8 @@ def classify(df: DataFrame, releases: list[ReleaseInfo], targets: list[Target],
     """
     extra = extra or {}
     by_file = {r.source_file: r for r in releases}
+    if not targets and not extra:
+        return {}, {sf: {} for sf in by_file}
     labelled = {t.name for t in targets
                 if any((r.var(t.column) is not None and r.var(t.column).k > 0) for r in releases)}
     no_text = F.lit(None).cast("string")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import casts, dates
-from ..model import CATEGORICAL, EventSpec, MIN_DATED_SHARE_DEN, MIN_DATED_SHARE_NUM, upper_ascii
+from ..model import CATEGORICAL, EventSpec, MIN_DATED_SHARE_DEN, MIN_DATED_SHARE_NUM, entity_column, upper_ascii
 from ..operators import events as ev
 from ..operators import keyed, releases
 from ..operators.profile import ColumnClass, ReleaseInfo, Target, VarInfo, classify
@@ -58,8 +58,14 @@ class Conversion:
     dropped: dict[str, list[str]]
     counts: dict[str, dict]
     specs: dict[str, EventSpec] = field(default_factory=dict)
-    #: Why releases failed the date-loss rule: event type -> release file -> reason.
-    skipped: dict[str, dict[str, str]] = field(default_factory=dict)
+    #: Why releases were left out: event type -> release file -> status and reason.
+    skipped: dict[str, dict[str, tuple[str, str]]] = field(default_factory=dict)
+    #: Rows of the study population without a valid date, by event type with a date column.
+    undated: dict[str, DataFrame] = field(default_factory=dict)
+
+    def releases_of(self, event_name: str) -> list[ReleaseInfo]:
+        """Releases converted into an event type."""
+        return [r for r in self.releases if r.source_file not in self.skipped.get(event_name, {})]
 
 
 def _mode(v: VarInfo, cls: str) -> int:
@@ -132,12 +138,27 @@ def read_bronze(ws: Workspace, rels: list[ReleaseInfo]) -> DataFrame:
     return ws.spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def _bad_values(bronze: DataFrame, rels: list[ReleaseInfo], spec: EventSpec, attributes: list[str],
+                keep: Column) -> dict[str, Column]:
+    """Conditions for kept rows whose conversion would fail: ids that are no whole number, and
+    labelled text that is no number. They matter where the column turns out not to be categorical."""
+    out = {}
+    for c in spec.key_columns + spec.relation_columns:
+        numeric = isinstance(bronze.schema[c].dataType, T.NumericType)
+        out[f"bad|{spec.event_name}|{c}"] = keep & F.col(c).isNotNull() & ~casts.is_whole(F.col(c), numeric)
+    for a in attributes:
+        if any(r.var(a) is not None and not r.var(a).numeric and r.var(a).k for r in rels):
+            out[f"bad|{spec.event_name}|{a}"] = keep & F.col(a).isNotNull() & ~casts.is_number(F.col(a))
+    return out
+
+
 def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
-            skip_date_loss: bool = False) -> Conversion:
+            isolate: bool = False) -> Conversion:
     """Plan the events of every spec over the releases' bronze rows (lazily, nothing written).
 
-    A release failing the date-loss rule fails the job. With ``skip_date_loss`` only that
-    release is left out of the event type, and ``Conversion.skipped`` records why.
+    A release that breaks a rule fails the job. With ``isolate`` it is only left out of the event
+    type, before anything is written, and ``Conversion.skipped`` says why: ``date_loss``, or
+    ``failed`` for a missing column, an id that is no whole number, or text where a number belongs.
     """
     spark = bronze.sparkSession
     for s in specs:
@@ -149,11 +170,20 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
 
     attrs: dict[str, dict[str, list[str]]] = {s.event_name: {} for s in specs}
     dropped: dict[str, list[str]] = {}
+    skipped: dict[str, dict[str, tuple[str, str]]] = {}
     for s in specs:
+        dropped[s.event_name] = s.dropped_columns()
         for r in rels:
-            d, a = attributes_of(s, r)
-            dropped[s.event_name] = d
-            attrs[s.event_name][r.source_file] = a
+            try:
+                attrs[s.event_name][r.source_file] = attributes_of(s, r)[1]
+            except SpecError as error:
+                if not isolate:
+                    raise
+                attrs[s.event_name][r.source_file] = []
+                skipped.setdefault(s.event_name, {})[r.source_file] = ("failed", str(error))
+        for c in s.named_columns():
+            if isolate and c not in bronze.columns:
+                bronze = bronze.withColumn(c, F.lit(None).cast("string"))
     all_attrs = merge_order([a for s in specs for a in attrs[s.event_name].values()])
 
     period_of = F.col("__ref_period")
@@ -172,6 +202,10 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
         if s.event_time_col:
             extra[f"kept|{s.event_name}"] = pop if pop is not None else F.lit(True)
             extra[f"dated|{s.event_name}"] = keep
+        if isolate:
+            extra["rows"] = F.lit(True)
+            extra[f"kept|{s.event_name}"] = pop if pop is not None else F.lit(True)
+            extra |= _bad_values(bronze, rels, s, merge_order(list(attrs[s.event_name].values())), keep)
         for c in list(s.key_columns) + list(s.relation_columns):
             if any((r.var(c) is not None and r.var(c).k > 0) for r in rels):
                 t = Target(f"{s.event_name}|{c}", c, keep)
@@ -179,8 +213,12 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
                 targets.append(t)
     classes, counts = classify(dated, rels, targets, extra)
 
-    skipped: dict[str, dict[str, str]] = {}
     for s in specs:
+        if isolate:
+            for r in rels:
+                bad = _broken(s, r, attrs[s.event_name][r.source_file], classes, counts[r.source_file])
+                if bad:
+                    skipped.setdefault(s.event_name, {}).setdefault(r.source_file, ("failed", bad))
         if not s.event_time_col:
             continue
         for r in rels:
@@ -191,11 +229,15 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
                     .select("raw").collect()
                 what = "no rows to date" if kept == 0 else f"{ok} of {kept} rows dated"
                 msg = f"{s.event_name}: {r.source_filename}: {what}; failing values: {[x['raw'] for x in sample]}"
-                if not skip_date_loss:
+                if not isolate:
                     raise DateLossError(msg)
-                skipped.setdefault(s.event_name, {})[r.source_file] = msg
+                skipped.setdefault(s.event_name, {})[r.source_file] = ("date_loss", msg)
+    undated = {s.event_name: _undated(dated, s) for s in specs if s.event_time_col}
+    all_specs = specs
     specs = [s for s in specs if len(skipped.get(s.event_name, {})) < len(rels)]
 
+    unused = {r.source_file for r in rels} - {r.source_file for s in specs for r in rels
+                                              if r.source_file not in skipped.get(s.event_name, {})}
     # Per-release rules, joined by broadcast (one row per release).
     rule_fields = [T.StructField("source_file", T.StringType())]
     rule_rows = [[r.source_file] for r in rels]
@@ -208,13 +250,19 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
         modes = set()
         for row, r in zip(rule_rows, rels):
             v = r.var(a)
-            if v is None or (r.source_file, a) not in classes:
+            if v is None or (r.source_file, a) not in classes or r.source_file in unused:
                 row += [ABSENT, None]
                 continue
             m = _mode(v, classes[(r.source_file, a)].cls)
             modes.add(m)
             t = widen(t, _mode_type(m, v))
-            row += [m, v.codes() if m in (CODES_TO_NULL, TEXT_CODES_TO_NULL) else None]
+            try:
+                row += [m, v.codes() if m in (CODES_TO_NULL, TEXT_CODES_TO_NULL) else None]
+            except ValueError:
+                # Event types with this attribute leave the release out; others don't need its codes.
+                if not isolate:
+                    raise
+                row += [ABSENT, None]
         attr_modes[a], attr_type[a] = modes, t
     key_cat: dict[tuple[str, str], str] = {}
     for (e, c), t in key_targets.items():
@@ -273,7 +321,36 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
         note = ev.note_struct([(a, attr_expr(a)) for a in spec_attrs])
         cols = ev.event_columns(key, s.primary_entity, s.event_name, F.col("__date"), rel, note)
         out[s.event_name] = rows.select(F.col("source_filename"), *cols, F.col("RELEASE"))
-    return Conversion(out, classes, rels, attrs, dropped, counts, {s.event_name: s for s in specs}, skipped)
+    return Conversion(out, classes, rels, attrs, dropped, counts, {s.event_name: s for s in all_specs}, skipped, undated)
+
+
+def _broken(spec: EventSpec, rel: ReleaseInfo, attributes: list[str], classes: dict, counts: dict) -> str | None:
+    """Why a release can't be cleaned for an event type, from its classes and counts; none if it can."""
+    for c in spec.key_columns + spec.relation_columns:
+        n = counts.get(f"bad|{spec.event_name}|{c}", 0)
+        found = classes.get((rel.source_file, f"{spec.event_name}|{c}"))
+        if n and (found is None or found.cls != CATEGORICAL):
+            return f"{n} values of id column {c} are no whole number"
+    for a in attributes:
+        v = rel.var(a)
+        if v.k and classes[(rel.source_file, a)].cls != CATEGORICAL:
+            n = counts.get(f"bad|{spec.event_name}|{a}", 0)
+            if n and not v.numeric:
+                return f"{n} values of labelled continuous column {a} are no number"
+            try:
+                v.codes()
+            except ValueError as error:
+                return str(error)
+    return None
+
+
+def _undated(rows: DataFrame, spec: EventSpec) -> DataFrame:
+    """Rows of the population without a valid event date, with the raw date and all that was delivered."""
+    pop = population(spec)
+    lost = event_date(spec, F.lit(None).cast("timestamp")).isNull()
+    raw = F.col(spec.time_column).cast("string").alias("raw_date")
+    return rows.where(lost if pop is None else pop & lost).drop("__ref_period") \
+        .select(F.lit(spec.event_name).alias("event_name"), raw, "*")
 
 
 def failure_sample(rows: DataFrame, spec: EventSpec, n: int = 10) -> DataFrame:
@@ -337,7 +414,7 @@ def lineage_rows(conv: Conversion, event_name: str, location: str, when: datetim
     s = conv.specs[event_name]
     out = []
     sec = {k.entity: [upper_ascii(c) for c in k.columns] for k in s.secondary_keys} or None
-    for r in conv.releases:
+    for r in conv.releases_of(event_name):
         note_types = {a: conv.classes[(r.source_file, a)].cls for a in conv.attributes[event_name][r.source_file]}
         out.append((event_name, r.source_filename, location, f"EVENT={event_name}/RELEASE={r.label}",
                     r.bronze_path, list(s.key_columns), sec, s.time_column or s.apply_event_time,
@@ -384,14 +461,20 @@ def run(ws: Workspace, dataset: str, event_names: list[str], cumulative: bool =
         return Conversion({}, {}, [], {}, {}, {})
     rels = release_infos(ws, current, [upper_ascii(c) for c in ws.tables.rows_of(dataset).columns])
     conv = convert(read_bronze(ws, rels), rels, chosen)
+    publish(ws, conv)
+    return conv
+
+
+def publish(ws: Workspace, conv: Conversion) -> None:
+    """Write the event tables of a conversion, then record the releases they hold."""
     when = datetime.now(timezone.utc)
     rows = []
     for e, df in conv.events.items():
         loc = ws.silver_table(e)
         write_events(df, loc)
         rows += lineage_rows(conv, e, loc, when)
-    store_lineage(ws, rows)
-    return conv
+    if rows:
+        store_lineage(ws, rows)
 
 
 def bronze_current(ws: Workspace, dataset: str, cumulative: bool = False) -> list:
@@ -407,9 +490,11 @@ def bronze_current(ws: Workspace, dataset: str, cumulative: bool = False) -> lis
 
 
 def events_of(ws: Workspace, event_name: str) -> DataFrame:
-    spec = load_specs(ws)[event_name]
-    from ..model import entity_column
-    return read_events(ws.spark, ws.silver_table(event_name), entity_column(spec.primary_entity))
+    return events_of_spec(ws, load_specs(ws)[event_name])
+
+
+def events_of_spec(ws: Workspace, spec: EventSpec) -> DataFrame:
+    return read_events(ws.spark, ws.silver_table(spec.event_name), entity_column(spec.primary_entity))
 
 
 def _silver(spark: SparkSession, folder: str, dataset: str, events: list[str], label: str,

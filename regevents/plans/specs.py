@@ -204,7 +204,7 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
 
     Cumulative datasets convert only their latest release. The result lists each event
     type and release written, with its number of events, date range and the location of the
-    event table. A release that would lose too many dates is listed with the reason and has
+    event table. A release that can't be converted is listed with the reason and has
     no events; the other releases of its event type are converted.
     """
     ws = open_workspace(spark, folder, label="catalogue")
@@ -218,16 +218,16 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
         specs = catalogue_specs(row)
         cur = sv.bronze_current(ws, ds, cumulative=bool(row["cumulative"]))
         rels = sv.release_infos(ws, cur, [upper_ascii(c) for c in ws.tables.rows_of(ds).columns])
-        conv = sv.convert(sv.read_bronze(ws, rels), rels, specs, skip_date_loss=True)
-        failed = [(name, file.rsplit("/", 1)[-1], 0, None, None, row["dataset"], reason, None)
+        conv = sv.convert(sv.read_bronze(ws, rels), rels, specs, isolate=True)
+        failed = [(name, file.rsplit("/", 1)[-1], 0, None, None, row["dataset"], reason[1], None)
                   for name, files in conv.skipped.items() for file, reason in files.items()]
         if failed:
             summaries.append(spark.createDataFrame(
                 failed, "EVENT string, source_filename string, n_events bigint, first_date date, last_date date, "
                         "dataset string, status string, location string"))
-        for name, df in conv.events.items():
+        sv.publish(ws, conv)
+        for name in conv.events:
             loc = ws.silver_table(name)
-            sv.write_events(df, loc)
             back = sv.read_events(spark, loc)
             summaries.append(back.groupBy("EVENT", "source_filename").agg(
                 F.count(F.lit(1)).alias("n_events"), F.min("DATE").alias("first_date"),

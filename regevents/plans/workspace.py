@@ -46,6 +46,10 @@ class Workspace:
     def silver_table(self, event_name: str) -> str:
         return f"{self.lake}/silver/{event_name.lower()}"
 
+    def quarantine_table(self, event_name: str) -> str:
+        """Where rows without a valid event date are kept."""
+        return f"{self.lake}/quarantine/{event_name.lower()}"
+
 
 def open_workspace(spark: SparkSession, folder: str, lake: str | None = None,
                    label: str = "lake") -> Workspace:

@@ -111,15 +111,15 @@ def test_release_that_loses_dates_is_left_out_alone(spark):
     spec = EventSpec(event_name="PAID", dataset="PAY", primary_entity="person", primary_key=("ID",),
                      event_time_col="DAY", event_time_fmt="%Y%m%d")
 
-    found = silver.convert(rows, releases, [spec], skip_date_loss=True)
+    found = silver.convert(rows, releases, [spec], isolate=True)
     events = found.events["PAID"].toPandas()
     assert sorted(events.PERSON_ID) == [0, 1, 2, 3, 4] and set(events.source_filename) == {"2020.sav"}
     assert list(found.skipped["PAID"]) == ["/raw/2021.sav"]
-    assert "4 of 5 rows dated" in found.skipped["PAID"]["/raw/2021.sav"]
+    assert "4 of 5 rows dated" in found.skipped["PAID"]["/raw/2021.sav"][1]
     with pytest.raises(silver.DateLossError, match="2021.sav"):
         silver.convert(rows, releases, [spec])
     assert "PAID" not in silver.convert(rows.where("source_file like '%2021%'"), releases[1:], [spec],
-                                        skip_date_loss=True).events
+                                        isolate=True).events
 
 
 def test_event_table_reads_releases_of_differing_types_and_reports_a_missing_one(spark, tmp_path):
