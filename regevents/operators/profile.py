@@ -110,6 +110,13 @@ class ColumnClass:
     rule: str
 
 
+def known_class(rel: ReleaseInfo, v: VarInfo, cls: str) -> ColumnClass:
+    """A class that the caller gives instead of a profile."""
+    if cls not in (CATEGORICAL, CONTINUOUS):
+        raise ValueError(f"{v.variable}: unknown class {cls!r}")
+    return ColumnClass(rel.source_file, v.variable, v.variable, v.readstat_type, v.k, 0, 0, 0, None, None, cls, "given")
+
+
 def _is_numeric(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, T.NumericType)
 

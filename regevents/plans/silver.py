@@ -29,7 +29,7 @@ from ..functions import casts, dates
 from ..model import CATEGORICAL, EventSpec, MIN_DATED_SHARE_DEN, MIN_DATED_SHARE_NUM, entity_column, upper_ascii
 from ..operators import events as ev
 from ..operators import keyed, releases
-from ..operators.profile import ColumnClass, ReleaseInfo, Target, VarInfo, classify
+from ..operators.profile import ColumnClass, ReleaseInfo, Target, VarInfo, classify, known_class
 from ..operators.stacking import merge_order, stack, widen
 from . import bronze as bp
 from . import manifest as mf
@@ -153,13 +153,15 @@ def _bad_values(bronze: DataFrame, rels: list[ReleaseInfo], spec: EventSpec, att
 
 
 def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
-            isolate: bool = False) -> Conversion:
+            isolate: bool = False, given: dict[str, str] | None = None) -> Conversion:
     """Plan the events of every spec over the releases' bronze rows (lazily, nothing written).
 
     A release that breaks a rule fails the job. With ``isolate`` it is only left out of the event
     type, before anything is written, and ``Conversion.skipped`` says why: ``date_loss``, or
     ``failed`` for a missing column, an id that is no whole number, or text where a number belongs.
+    ``given`` names attributes whose class the caller knows; they are not profiled.
     """
+    given = given or {}
     spark = bronze.sparkSession
     for s in specs:
         probs = s.problems()
@@ -192,7 +194,7 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
         "source_file string, source_filename string, __ref_period timestamp, RELEASE string")
     dated = bronze.join(release_table, "source_file", "inner")
 
-    targets = [Target(a, a) for a in all_attrs]
+    targets = [Target(a, a) for a in all_attrs if a not in given]
     extra: dict[str, Column] = {}
     key_targets: dict[tuple[str, str], Target] = {}
     for s in specs:
@@ -212,6 +214,9 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
                 key_targets[(s.event_name, c)] = t
                 targets.append(t)
     classes, counts = classify(dated, rels, targets, extra)
+    for r in rels:
+        classes |= {(r.source_file, v.variable): known_class(r, v, given[v.variable])
+                    for v in r.variables if v.variable in given}
 
     for s in specs:
         if isolate:

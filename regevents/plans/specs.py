@@ -161,12 +161,17 @@ ID_ROLES = {
 }
 
 
-def catalogue_specs(row, date_format: str = "%Y%m%d") -> list[EventSpec]:
-    """One specification per time variable of a catalogued dataset."""
+def catalogue_specs(row, date_format: str = "%Y%m%d", roles: dict[str, str] = ID_ROLES,
+                    event_names: dict[str, str] | None = None) -> list[EventSpec]:
+    """One specification per time variable of a catalogued dataset.
+
+    ``roles`` gives the entity of each upper-cased id column. ``event_names`` may name the event of
+    a time variable; otherwise dataset and variable do.
+    """
     def grouped(ids):
         groups: list[tuple[str, list[str]]] = []
         for c in ids:
-            role = ID_ROLES.get(upper_ascii(c))
+            role = roles.get(upper_ascii(c))
             if role is None:
                 raise ValueError(f"no entity role for id column {c!r}")
             if groups and groups[-1][0] == role:
@@ -184,7 +189,7 @@ def catalogue_specs(row, date_format: str = "%Y%m%d") -> list[EventSpec]:
     out = []
     for t in tvs:
         fixed = pr_mmdd(t)
-        name = f"{upper_ascii(row['dataset'])}_{upper_ascii(t).replace('-', '')}"
+        name = (event_names or {}).get(t) or f"{upper_ascii(row['dataset'])}_{upper_ascii(t).replace('-', '')}"
         out.append(EventSpec(
             event_name=name, dataset=row["dataset"], primary_entity=prim[0][0],
             primary_key=tuple(prim[0][1]), secondary_keys=sec,

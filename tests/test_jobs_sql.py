@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from regevents.plans import analysis, bronze, cohorts, history, manifest, profiles, specs
+from regevents.plans import analysis, bronze, cohorts, custom, history, manifest, profiles, specs
 
 CASES = [
     (manifest.file_inventory, manifest.FILE_INVENTORY_SQL),
@@ -30,6 +30,7 @@ CASES = [
     (analysis.primary_key_check, analysis.PRIMARY_KEY_CHECK_SQL),
     (specs.undated_datasets, specs.UNDATED_DATASETS_SQL),
     (bronze.upper_columns, bronze.UPPER_COLUMNS_SQL),
+    (custom.birth_events, custom.BIRTH_EVENTS_SQL),
     (cohorts.employer_flows, cohorts.EMPLOYER_FLOWS_SQL),
     (cohorts.person_year_panel, cohorts.PERSON_YEAR_PANEL_SQL),
     (history.cumulative_history_check, history.CUMULATIVE_HISTORY_CHECK_SQL),
@@ -49,6 +50,8 @@ def _cell(v):
         return round(v, 4)
     if hasattr(v, "tolist"):
         v = v.tolist()
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_cell(x) for x in v)
     return v
