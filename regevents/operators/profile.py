@@ -15,6 +15,7 @@ reaches the Spark driver.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -84,6 +85,11 @@ class ReleaseInfo:
         p = self.ref_period.astimezone(timezone.utc) if self.ref_period else None
         return f"{p.year:04d}-{p.month:02d}" if p else "unknown"
 
+    @property
+    def partition(self) -> str:
+        """A name for the release's part of an event table; files of equal name or period differ in it."""
+        return f"{self.label}-{hashlib.sha256(self.source_file.encode()).hexdigest()[:8]}"
+
 
 @dataclass(frozen=True)
 class Target:

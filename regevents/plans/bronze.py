@@ -124,11 +124,15 @@ def build(ws: Workspace, sel: Selection, pending_only: bool = False,
 
 
 def current_bronze(ws: Workspace, dataset: str) -> DataFrame:
-    """Ingest every current release of a dataset that is not yet ingested; return their manifest rows."""
+    """Ingest every current release of a dataset that is not yet ingested; return their manifest rows.
+
+    Files of equal name in different directories are different releases, so each directory has a
+    folder of its own.
+    """
     m = mf.ensure(ws)
     cur = releases.current_releases(m, dataset)
-    dest = f"/bronze/{dataset.lower()}"
-    picks = cur.withColumn("target", bronze_target(dest, F.col("source_filename"))) \
+    folder = F.concat(F.lit(f"{dataset.lower()}-"), F.substring(F.sha2("source_path", 256), 1, 8), F.lit("/"))
+    picks = cur.withColumn("target", F.concat(F.lit("/bronze/"), folder, names.name_stem("source_filename"), F.lit(".parquet"))) \
         .select("source_path", "source_filename", "target", "ingested_at").collect()
     pending = [p for p in picks if p["ingested_at"] is None]
     if pending:

@@ -17,6 +17,7 @@ from ..model import EventSpec, upper_ascii
 from . import manifest as mf
 from . import silver as sv
 from .specs import validate
+from .stored import SOURCES
 from .workspace import Workspace, open_workspace
 
 REPORT = ("event_name string, source_filename string, status string, n_rows long, n_population long, n_undated long, "
@@ -76,6 +77,33 @@ def build_all(ws: Workspace, specs: dict[str, EventSpec], valid: set[str]) -> Da
     return ws.spark.createDataFrame(report, REPORT)
 
 
+def refresh_events(ws: Workspace) -> DataFrame:
+    """Bring the event tables up to date with the manifest and report what became of each release.
+
+    Only releases without lineage are converted. Those that are no longer current are removed, such as a file
+    with a newer version, or an older release of a dataset whose latest one holds all history.
+    """
+    datasets: dict[tuple[str, bool], list[str]] = {}
+    for event, source in SOURCES.items():
+        datasets.setdefault(source, []).append(event)
+    report = []
+    for (dataset, cumulative), events in datasets.items():
+        before = sv.recorded(ws, events)
+        sv.run(ws, dataset, events, cumulative=cumulative, skip_recorded=True)
+        after = sv.recorded(ws, events)
+        stored = {(r["event_name"], r["file_name"].rpartition("=")[2]): r for r in ws.lineage.read().collect()}
+        n_events = {}
+        for event in sorted({e for e, *_ in after}):
+            for r in sv.events_of(ws, event).groupBy("RELEASE").count().collect():
+                held = stored[event, r["RELEASE"]]
+                n_events[event, held["source_path"], held["source_filename"]] = r["count"]
+        for key in sorted(before | after):
+            status = "kept" if key in before & after else "added" if key in after else "removed"
+            report.append((*key, status, n_events.get(key, 0) if key in after else 0))
+    return ws.spark.createDataFrame(report, "EVENT string, source_path string, source_filename string, status string, "
+                                            "n_events long")
+
+
 def silver_build(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Convert every event specification over all its releases and report the outcome of each."""
     ws = open_workspace(spark, folder, lake, label="build")

@@ -26,15 +26,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import casts, dates
-from ..model import CATEGORICAL, EventSpec, MIN_DATED_SHARE_DEN, MIN_DATED_SHARE_NUM, entity_column, upper_ascii
+from ..model import CATEGORICAL, EventSpec, LINEAGE_SCHEMA, MIN_DATED_SHARE_DEN, MIN_DATED_SHARE_NUM, entity_column, upper_ascii
 from ..operators import events as ev
 from ..operators import keyed, releases
 from ..operators.profile import ColumnClass, ReleaseInfo, Target, VarInfo, classify, known_class
 from ..operators.stacking import merge_order, stack, widen
+from ..sources.storage import child_dirs
 from . import bronze as bp
 from . import manifest as mf
 from .workspace import Workspace, open_workspace
 
+LINEAGE_KEY = ["event_name", "source_path", "source_filename"]
+
 # How a release cleans one attribute, after classification.
 ABSENT, KEEP, NAN_TO_NULL, CODES_TO_NULL, TEXT_TO_FLOAT, TEXT_CODES_TO_NULL = range(6)
 
@@ -190,7 +193,7 @@ def convert(bronze: DataFrame, rels: list[ReleaseInfo], specs: list[EventSpec],
 
     period_of = F.col("__ref_period")
     release_table = spark.createDataFrame(
-        [(r.source_file, r.source_filename, r.ref_period, r.label) for r in rels],
+        [(r.source_file, r.source_filename, r.ref_period, r.partition) for r in rels],
         "source_file string, source_filename string, __ref_period timestamp, RELEASE string")
     dated = bronze.join(release_table, "source_file", "inner")
 
@@ -384,34 +387,39 @@ def write_events(df: DataFrame, location: str) -> None:
        .partitionBy("EVENT", "RELEASE").parquet(location))
 
 
-def read_events(spark: SparkSession, location: str, key: str | None = None) -> DataFrame:
+def read_events(spark: SparkSession, location: str, key: str | None = None,
+                parts: list[str] | None = None) -> DataFrame:
     """An event table read back: the five event columns, ``source_filename``, then ``RELEASE``.
 
     Releases written at different times may differ in nested types; those are read one by
-    one and stacked with widening.
+    one and stacked with widening. ``parts`` names the sub-folders to read; by default all are.
     """
+    paths = [location] if parts is None else [f"{location}/{part}" for part in parts]
     try:
-        df = spark.read.option("mergeSchema", "true").parquet(location)
+        df = spark.read.option("mergeSchema", "true").option("basePath", location).parquet(*paths)
         df = df.withColumn("RELEASE", F.col("RELEASE").cast("string"))
     except Exception as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error):
             raise
-        df = _read_by_release(spark, location)
+        df = _read_by_release(spark, location, parts or _parts(spark, location))
     key = key or df.columns[0]
     return df.select(key, "EVENT", "DATE", "RELATIONS", "NOTE", "source_filename", "RELEASE")
 
 
-def _read_by_release(spark: SparkSession, location: str) -> DataFrame:
-    from ..sources.storage import child_dirs
-    parts = []
-    for e in child_dirs(spark, location):
-        for r in child_dirs(spark, f"{location}/{e}"):
-            if "=" not in e or "=" not in r:
-                continue
-            df = spark.read.parquet(f"{location}/{e}/{r}")
-            parts.append(df.withColumn("EVENT", F.lit(e.split("=", 1)[1]))
-                         .withColumn("RELEASE", F.lit(r.split("=", 1)[1])))
-    return stack(parts)
+def _parts(spark: SparkSession, location: str) -> list[str]:
+    """The ``EVENT=.../RELEASE=...`` folders of an event table."""
+    return [f"{e}/{r}" for e in child_dirs(spark, location) if "=" in e
+            for r in child_dirs(spark, f"{location}/{e}") if "=" in r]
+
+
+def _read_by_release(spark: SparkSession, location: str, parts: list[str]) -> DataFrame:
+    releases_read = []
+    for part in parts:
+        e, r = part.split("/")
+        df = spark.read.parquet(f"{location}/{part}")
+        releases_read.append(df.withColumn("EVENT", F.lit(e.split("=", 1)[1]))
+                             .withColumn("RELEASE", F.lit(r.split("=", 1)[1])))
+    return stack(releases_read)
 
 
 def lineage_rows(conv: Conversion, event_name: str, location: str, when: datetime) -> list[tuple]:
@@ -421,25 +429,36 @@ def lineage_rows(conv: Conversion, event_name: str, location: str, when: datetim
     sec = {k.entity: [upper_ascii(c) for c in k.columns] for k in s.secondary_keys} or None
     for r in conv.releases_of(event_name):
         note_types = {a: conv.classes[(r.source_file, a)].cls for a in conv.attributes[event_name][r.source_file]}
-        out.append((event_name, r.source_filename, location, f"EVENT={event_name}/RELEASE={r.label}",
+        out.append((event_name, r.source_file.rpartition("/")[0], r.source_filename, location,
+                    f"EVENT={event_name}/RELEASE={r.partition}",
                     r.bronze_path, list(s.key_columns), sec, s.time_column or s.apply_event_time,
                     conv.dropped[event_name], note_types, when))
     return out
 
 
-def store_lineage(ws: Workspace, rows: list[tuple]) -> None:
-    """Add lineage records; a rerun for the same event type and release replaces its record."""
-    from ..model import LINEAGE_SCHEMA
+def store_lineage(ws: Workspace, rows: list[tuple], superseded: set[tuple] = frozenset()) -> None:
+    """Add lineage records; a rerun for the same event type and release replaces its record.
+
+    Records of ``superseded`` ``(event_name, source_path, source_filename)`` go at the same moment. An
+    event table consists of the releases in its lineage, so readers see the old or the new state.
+    """
     new = ws.spark.createDataFrame(rows, LINEAGE_SCHEMA)
-    key = ["event_name", "source_filename"]
     if ws.lineage.exists():
-        kept = ws.lineage.read().join(new.select(*key), key, "left_anti")
-        table = keyed.append(kept, new, key)
+        gone = ws.spark.createDataFrame([r[:3] for r in rows] + sorted(superseded),
+                                        "event_name string, source_path string, source_filename string")
+        kept = ws.lineage.read().join(gone, LINEAGE_KEY, "left_anti")
+        table = keyed.append(kept, new, LINEAGE_KEY)
     else:
-        table = keyed.append(None, new, key)
+        table = keyed.append(None, new, LINEAGE_KEY)
     ws.lineage.write(table)
 
 
+def recorded(ws: Workspace, event_names: list[str]) -> set[tuple]:
+    """``(event_name, source_path, source_filename)`` of the releases that event tables hold."""
+    rows = ws.lineage.read().where(F.col("event_name").isin(event_names)).select(*LINEAGE_KEY).collect()
+    return {tuple(r) for r in rows}
+
+
 # Whole-dataset jobs ------------------------------------------------------------------
 
 def load_specs(ws: Workspace) -> dict[str, EventSpec]:
@@ -450,27 +469,32 @@ def run(ws: Workspace, dataset: str, event_names: list[str], cumulative: bool =
         only: list[str] | None = None, skip_recorded: bool = False) -> Conversion:
     """Ingest, convert, write and record the given event types of a dataset's current releases.
 
-    ``cumulative`` converts only the latest release; ``only`` restricts to named files;
+    ``cumulative`` converts only the latest release; ``only`` restricts to files given by their whole path;
     ``skip_recorded`` leaves out releases that already have lineage for every event type.
+    Unless ``only`` is given, releases that are no longer current leave the event tables, such as
+    an older version, or an older release of a cumulative dataset.
     """
     specs = load_specs(ws)
     chosen = [specs[e] for e in event_names]
     current = bronze_current(ws, dataset, cumulative)
+    done = recorded(ws, event_names)
+    wanted = {(e, r["source_path"], r["source_filename"]) for e in event_names for r in current}
+    superseded = done - wanted if only is None else set()
     if only is not None:
-        current = [r for r in current if r["source_filename"] in set(only)]
-    if skip_recorded and ws.lineage.exists():
-        done = {(r["event_name"], r["source_filename"]) for r in
-                ws.lineage.read().select("event_name", "source_filename").collect()}
-        current = [r for r in current if not all((e, r["source_filename"]) in done for e in event_names)]
+        current = [r for r in current if f"{r['source_path']}/{r['source_filename']}" in set(only)]
+    if skip_recorded:
+        current = [r for r in current if not all((e, r["source_path"], r["source_filename"]) in done for e in event_names)]
     if not current:
+        if superseded:
+            store_lineage(ws, [], superseded)
         return Conversion({}, {}, [], {}, {}, {})
     rels = release_infos(ws, current, [upper_ascii(c) for c in ws.tables.rows_of(dataset).columns])
     conv = convert(read_bronze(ws, rels), rels, chosen)
-    publish(ws, conv)
+    publish(ws, conv, superseded)
     return conv
 
 
-def publish(ws: Workspace, conv: Conversion) -> None:
+def publish(ws: Workspace, conv: Conversion, superseded: set[tuple] = frozenset()) -> None:
     """Write the event tables of a conversion, then record the releases they hold."""
     when = datetime.now(timezone.utc)
     rows = []
@@ -478,8 +502,8 @@ def publish(ws: Workspace, conv: Conversion) -> None:
         loc = ws.silver_table(e)
         write_events(df, loc)
         rows += lineage_rows(conv, e, loc, when)
-    if rows:
-        store_lineage(ws, rows)
+    if rows or superseded:
+        store_lineage(ws, rows, superseded)
 
 
 def bronze_current(ws: Workspace, dataset: str, cumulative: bool = False) -> list:
@@ -499,7 +523,15 @@ def events_of(ws: Workspace, event_name: str) -> DataFrame:
 
 
 def events_of_spec(ws: Workspace, spec: EventSpec) -> DataFrame:
-    return read_events(ws.spark, ws.silver_table(spec.event_name), entity_column(spec.primary_entity))
+    """The event table as its lineage has it; what superseded releases left in its folder is not read."""
+    location = ws.silver_table(spec.event_name)
+    held = {r["file_name"] for r in ws.lineage.read().where(F.col("event_name") == spec.event_name)
+            .select("file_name").collect()}
+    # A release without events has no folder.
+    parts = [part for part in _parts(ws.spark, location) if part in held]
+    if not parts:
+        raise LookupError(f"no events of type {spec.event_name} are stored in {ws.lake}")
+    return read_events(ws.spark, location, entity_column(spec.primary_entity), parts)
 
 
 def _silver(spark: SparkSession, folder: str, dataset: str, events: list[str], label: str,
@@ -563,7 +595,7 @@ def silver_lineage(spark: SparkSession, folder: str) -> DataFrame:
 def silver_write(spark: SparkSession, folder: str) -> DataFrame:
     """JOB_START events written one location per release, one release rewritten, read back."""
     ws, conv = _silver(spark, folder, "WERKBAANTAB", ["JOB_START"], "silver-write")
-    first = conv.releases[0].source_filename
+    first = conv.releases[0].source_file
     run(ws, "WERKBAANTAB", ["JOB_START"], only=[first])
     return _output(ws, "JOB_START")
 

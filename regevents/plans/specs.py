@@ -233,7 +233,7 @@ def catalogue_driven_events(spark: SparkSession, folder: str) -> DataFrame:
         sv.publish(ws, conv)
         for name in conv.events:
             loc = ws.silver_table(name)
-            back = sv.read_events(spark, loc)
+            back = sv.events_of_spec(ws, conv.specs[name])
             summaries.append(back.groupBy("EVENT", "source_filename").agg(
                 F.count(F.lit(1)).alias("n_events"), F.min("DATE").alias("first_date"),
                 F.max("DATE").alias("last_date")).withColumn("dataset", F.lit(row["dataset"]))
