@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regevents.llm.staging import BLANKS, documents, kept_rows, staged
+from regevents.llm.staging import BLANKS, documents, located, staged, without
 
 BUCKET_DIGESTS = 500_000
 
@@ -149,9 +149,8 @@ class Snapshot:
 
 def text_groups(rows: DataFrame) -> DataFrame:
     """One row per digest: its row count and the row that stays (longest text, smallest id)."""
-    best = F.struct("points", F.col("id").isNotNull().alias("has_id"), (-F.col("id")).alias("minus_id"),
-                    (-F.col("row")).alias("minus_row"))
-    return rows.groupBy("digest").agg(F.count("*").alias("n"), F.max(best).alias("best"))
+    best = F.struct((-F.col("points")).alias("minus_points"), F.col("id").isNull().alias("no_id"), "id", "row")
+    return rows.groupBy("digest").agg(F.count("*").alias("n"), F.min(best).alias("best"))
 
 
 def merge_batch(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
@@ -165,10 +164,22 @@ def merge_batch(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     positives = screened.where("maybe_known").select("digest", F.col("n").alias("more"), F.col("best").alias("other"))
     both = snapshot.rows.join(positives, "digest", "full").select(
         "digest", (F.coalesce("n", F.lit(0)) + F.coalesce("more", F.lit(0))).alias("n"),
-        F.greatest("best", "other").alias("best"))
+        F.least("best", "other").alias("best"))
     return both.unionByName(screened.where("not maybe_known").select("digest", "n", "best"))
 
 
+def _marked(docs: DataFrame, bucket_digests: int = BUCKET_DIGESTS) -> DataFrame:
+    """``mark_copies`` of ``id, text, row``, with ``row``, which is unique."""
+    rows = staged(docs.select(
+        "id", F.char_length(F.coalesce("text", F.lit(""))).alias("points"), text_digest(F.col("text")).alias("digest"), "row",
+        (F.crc32(F.coalesce(F.col("id").cast("string"), F.lit("")).cast("binary")) % 2 == 0).alias("old")), "digests")
+    snapshot = Snapshot.write(text_groups(rows.where("old")), bucket_digests)
+    groups = merge_batch(snapshot, text_groups(rows.where("not old")))
+    return rows.join(groups, "digest").select(
+        F.col("id").alias("doc_id"), F.col("best.id").alias("keep_id"), F.col("n").alias("group_size"),
+        (F.col("row") == F.col("best.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"), "row")
+
+
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 bucket_digests: int = BUCKET_DIGESTS) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
@@ -179,25 +190,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Half of the rows, chosen by id, form the snapshot; the other half arrives as a batch.
     """
-    rows = staged(docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.char_length(F.coalesce(f"`{text_col}`", F.lit(""))).alias("points"),
-        text_digest(F.col(f"`{text_col}`")).alias("digest"),
-        F.monotonically_increasing_id().alias("row"),
-        (F.crc32(F.coalesce(F.col(f"`{id_col}`").cast("string"), F.lit(""))) % 2 == 0).alias("old")), "digests")
-    snapshot = Snapshot.write(text_groups(rows.where("old")), bucket_digests)
-    groups = merge_batch(snapshot, text_groups(rows.where("not old")))
-    return rows.join(groups, "digest").select(
-        F.col("id").alias("doc_id"), (-F.col("best.minus_id")).alias("keep_id"),
-        F.col("n").alias("group_size"), (F.col("row") == -F.col("best.minus_row")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    return _marked(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
+                               F.monotonically_increasing_id().alias("row")), bucket_digests).drop("row")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    marks = mark_copies(docs, id_col, text_col).select(F.struct("doc_id", "text_sha256").alias("key"), "kept")
-    text = F.col(f"`{text_col}`")
-    key = F.struct(F.col(f"`{id_col}`").alias("doc_id"), F.lower(F.hex(text_digest(text))).alias("text_sha256"))
-    return kept_rows(docs, key, marks, F.char_length(text))
+    rows = located(docs)
+    marks = _marked(rows.select(F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"), "row"))
+    return without(rows, marks.where("not kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from regevents.llm.clusters import linked, shared_buckets
 from regevents.llm.exact_dedup import mixed
-from regevents.llm.staging import documents, kept_rows, staged
+from regevents.llm.staging import documents, located, staged, without
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Two bands of 6 share a coordinate at most now and then; at a similarity of 0.8 all 32 miss a
-#: pair with a probability of 1 in 1300.
-COORDINATES, BANDS, BAND_ROWS = 96, 32, 6
+#: Two bands of 8 share a coordinate at most now and then; at a similarity of 0.8 all 36 miss a
+#: pair with a probability of 1 in 750. Texts with a similarity of 0.4 share one in 1 case of 40.
+COORDINATES, BANDS, BAND_ROWS = 96, 36, 8
 LAYOUT = np.concatenate([np.random.default_rng(turn).permutation(COORDINATES) for turn in range(
     BANDS * BAND_ROWS // COORDINATES)]).reshape(BANDS, BAND_ROWS)
 #: Text bytes handled at once.
@@ -183,7 +183,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         shared.select("node").distinct(), "node", "left_semi"), "candidates")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        one, other = (sets.select(F.col("node").alias(c), F.col("units").alias(f"of_{c}")) for c in "ab")
+        # Most rounds compare few documents: only their shingles are moved.
+        pairs = staged(pairs, "pairs")
+        compared = staged(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
+        used = sets.join(compared, "node", "left_semi")
+        one, other = (used.select(F.col("node").alias(c), F.col("units").alias(f"of_{c}")) for c in "ab")
         common = F.size(F.array_intersect("of_a", "of_b"))
         total = F.size("of_a") + F.size("of_b")
         near = F.least(F.size("of_a"), F.size("of_b")) >= similarity * F.greatest(F.size("of_a"), F.size("of_b"))
@@ -200,11 +204,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each class of near duplicates, with all its columns."""
-    text = F.coalesce(f"`{text_col}`", F.lit(""))
-    key = F.struct(F.col(f"`{id_col}`").alias("doc_id"), F.md5(text).alias("text_md5"))
-    marks = near_groups(docs.select(key.alias("key"), text.alias("text")), "key").select(
-        F.col("doc_id").alias("key"), "kept")
-    return kept_rows(docs, key, marks, F.lit(0))
+    rows = located(docs)
+    order = F.struct(F.col("doc")[id_col].isNull().alias("no_id"), F.col("doc")[id_col].alias("id"), "row")
+    marks = near_groups(rows.select(order.alias("place"), F.col("doc")[text_col].alias("text")), "place")
+    return without(rows, marks.where("not kept").select(F.col("doc_id.row").alias("row")))
 
 
 def document_near_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regevents.session import new_run_folder
@@ -41,15 +41,21 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def kept_rows(docs: DataFrame, key: Column, marks: DataFrame, rank: Column) -> DataFrame:
-    """The rows of ``docs`` that ``marks`` (``key, kept``, one for each row) keep, with all columns.
+def located(docs: DataFrame) -> DataFrame:
+    """``doc`` with all columns of a row, and ``row``: the file that it lies in and its place there.
 
-    Only keys that lose a row are joined back. Where rows repeat a kept key, the one of the
-    highest rank stays.
+    Marks on rows can then name them, however often a row is repeated. Only a table just as it was read has
+    such places, so anything else is written first.
     """
-    losing = staged(marks.groupBy("key").agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
-                    .where("not stays or n > 1"), "losing")
-    found = docs.select(F.struct("*").alias("doc"), key.alias("key"), rank.alias("rank"))
-    once = found.join(losing, "key", "left_anti").select("doc.*")
-    repeated = found.join(losing.where("stays"), "key").groupBy("key").agg(F.max_by("doc", "rank").alias("doc"))
-    return once.unionByName(repeated.select("doc.*"))
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = staged(docs, "rows")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index"))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), place.alias("row"))
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The columns of ``doc`` of all ``located`` rows but those whose ``row`` is in ``dropped``.
+
+    What is dropped grows with the input, so it is never broadcast.
+    """
+    return rows.join(dropped.select("row").hint("shuffle_hash"), "row", "left_anti").select("doc.*")
