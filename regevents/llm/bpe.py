@@ -33,7 +33,9 @@ WIDE = re.compile(r"\s \s")
 #: Words to look up at once.
 SLICE_WORDS = 100_000
 #: Merged words that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Longer ones, such as whole texts without blanks, are merged each time.
+REMEMBERED_CHARS = 40
 
 
 class Lexicon:
@@ -167,11 +169,14 @@ class Codec:
         ids = self.lexicon.find(distinct) if self.lexicon and distinct else {}
         for word in distinct:
             if word not in ids:
-                if word not in self.merged:
+                found = self.merged.get(word)
+                if found is None:
+                    found = self.merge(word)
                     if len(self.merged) >= REMEMBERED:
                         self.merged.clear()
-                    self.merged[word] = self.merge(word)
-                ids[word] = self.merged[word]
+                    if len(word) <= REMEMBERED_CHARS:
+                        self.merged[word] = found
+                ids[word] = found
         for words in texts:
             yield b"".join(map(ids.__getitem__, words))
 
@@ -204,9 +209,10 @@ def worker_codec(vocabulary: str, lexicon: str) -> Codec:
 
 
 def codec_columns(docs: DataFrame, vocabulary: str, text_col: str = "text",
-                  ) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
-    """Column functions ``encode`` (text -> binary of little-endian 32-bit ids) and ``decode``,
-    with a lexicon compiled from the words of ``docs``. NULL stays NULL."""
+                  ) -> tuple[Callable[[Column], Column], Callable[[Column], Column], Callable[[Column], Column]]:
+    """Column functions ``encode`` (text -> binary of little-endian 32-bit ids), ``decode``, and ``recode``, which
+    gives both ``ids`` and the ``text`` decoded from them, with a lexicon compiled from the words of
+    ``docs``. NULL stays NULL."""
     codec = Codec(vocabulary)
     words = {word.encode(): list(np.frombuffer(codec.merge(word), "<u4").tolist()) for word in frequent_words(docs, text_col)}
     name = share_lexicon(docs.sparkSession, Lexicon.compile(words))
@@ -222,14 +228,21 @@ def codec_columns(docs: DataFrame, vocabulary: str, text_col: str = "text",
         for ids in batches:
             yield ids.map(worker_codec(vocabulary, name).decode, na_action="ignore")
 
-    return encode, decode
+    @F.pandas_udf("ids binary, text string")
+    def recode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            codec = worker_codec(vocabulary, name)
+            ids = pd.Series(list(codec.encode_all(texts.fillna("").tolist())), dtype=object).where(texts.notna().to_numpy(), None)
+            yield pd.DataFrame({"ids": ids, "text": ids.map(codec.decode, na_action="ignore")})
+
+    return encode, decode, recode
 
 
 def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them. ``tokenizers``
     is the folder of the vocabulary files; the environment variable TOKENIZER_DIR is its default."""
     docs = documents(spark, folder)
-    encode, decode = codec_columns(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    *_, recode = codec_columns(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    coded = docs.select("doc_id", recode(F.coalesce("text", F.lit(""))).alias("coded")).select("doc_id", "coded.*")
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
