@@ -25,18 +25,25 @@ END = ""
 CLASSES, MEMBERS, HIDDEN = 40, 40, 24
 #: Words whose counts every worker holds; the others' counts are joined.
 COMMON = 50_000
-WINDOW, STREAMS, EPOCHS, RATE = 16, 32, 2, 0.01
-#: Documents that are scored side by side.
-ABREAST = 256
+WINDOW, EPOCHS, RATE = 16, 1, 0.01
+#: Texts are learned in so many streams at least and at most; a block gives some 400 updates before it takes more.
+STREAMS, MOST_STREAMS, UPDATES = 8, 1024, 400
+#: Documents that are scored side by side, and the words of each that are read at once.
+ABREAST, SPAN = 512, 32
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of each row of ``x``, and the logarithm of that in column ``at``."""
+    x -= x.max(axis=1, keepdims=True)
+    chosen = x[np.arange(len(x)), at]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    x /= total[:, None]
+    return x, chosen - np.log(total)
 
 
 class RecurrentModel:
@@ -56,39 +63,57 @@ class RecurrentModel:
         n = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
         return (1 - z) * n + z * h, (h, word, z, r, n, u[:, 2 * HIDDEN:])
 
-    def outputs(self, h: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-probabilities of all classes, and of the words in the class of ``word``."""
-        group = word // MEMBERS
-        inside = np.matmul(self.p["w"][group], h[:, :, None])[:, :, 0] + self.p["wb"][group]
-        return log_softmax(h @ self.p["c"] + self.p["cb"]), log_softmax(inside)
+    def outputs(self, h: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The order of the rows by class, and in this order each word's log-probability.
+
+        Rows of one class go through its weights together. The last value is what training needs: sorted
+        states, classes, members, slices by class, and the probabilities of classes and members.
+        """
+        order = np.argsort((word // MEMBERS).astype(np.int16), kind="stable")
+        h, (group, member) = h[order], np.divmod(word[order], MEMBERS)
+        cuts = np.searchsorted(group, np.arange(CLASSES + 1))
+        parts = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        inside = np.empty((len(word), MEMBERS), h.dtype)
+        for k, part in parts:
+            np.add(h[part] @ self.p["w"][k].T, self.p["wb"][k], out=inside[part])
+        of_class, class_log = softmax(h @ self.p["c"] + self.p["cb"], group)
+        inside, member_log = softmax(inside, member)
+        return order, class_log + member_log, (h, group, member, parts, of_class, inside)
 
     def gradients(self, h: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray], float]:
         """Last state, gradients and loss of one window; ``words`` has a row for each stream."""
         g = {k: np.zeros_like(v) for k, v in self.p.items()}
-        steps, loss, rows = [], 0.0, np.arange(len(words))
+        steps, states, streams = [], [], len(words)
         for t in range(words.shape[1] - 1):
             h, kept = self.step(h, words[:, t])
-            group, member = np.divmod(words[:, t + 1], MEMBERS)
-            of_class, inside = self.outputs(h, words[:, t + 1])
-            loss -= float((of_class[rows, group] + inside[rows, member]).sum())
-            dc, dw = np.exp(of_class), np.exp(inside)
-            dc[rows, group] -= 1
-            dw[rows, member] -= 1
-            g["c"] += h.T @ dc
-            g["cb"] += dc.sum(axis=0)
-            np.add.at(g["w"], group, dw[:, :, None] * h[:, None, :])
-            np.add.at(g["wb"], group, dw)
-            steps.append((kept, dc @ self.p["c"].T + np.matmul(dw[:, None, :], self.p["w"][group])[:, 0]))
-        dh = np.zeros_like(h)
-        for (before, word, z, r, n, un), out in reversed(steps):
-            dh = dh + out
+            steps.append(kept)
+            states.append(h)
+        # What the states predict does not change them, so all outputs of a window are one batch.
+        order, found, (by_class, group, member, parts, dc, dw) = self.outputs(np.concatenate(states), words[:, 1:].T.ravel())
+        rows = np.arange(len(order))
+        dc[rows, group] -= 1
+        dw[rows, member] -= 1
+        g["c"], g["cb"], back = by_class.T @ dc, dc.sum(axis=0), dc @ self.p["c"].T
+        for k, part in parts:
+            g["w"][k], g["wb"][k] = dw[part].T @ by_class[part], dw[part].sum(axis=0)
+            back[part] += dw[part] @ self.p["w"][k]
+        out = np.empty_like(back)
+        out[order] = back
+        dh, dx = np.zeros_like(h), []
+        for t in range(len(steps) - 1, -1, -1):
+            before, word, z, r, n, un = steps[t]
+            dh = dh + out[t * streams:(t + 1) * streams]
             dn = dh * (1 - z) * (1 - n * n)
             dz, dr = dh * (before - n) * z * (1 - z), dn * un * r * (1 - r)
-            np.add.at(g["x"], word, np.concatenate([dz, dr, dn], axis=1))
+            dx.append(np.concatenate([dz, dr, dn], axis=1))
             du = np.concatenate([dz, dr, dn * r], axis=1)
             g["u"] += before.T @ du
             dh = dh * z + du @ self.p["u"].T
-        return h, g, loss
+        read = words[:, -2::-1].T.ravel()
+        order = np.argsort(read.astype(np.int16), kind="stable")
+        known, first = np.unique(read[order], return_index=True)
+        g["x"][known] = np.add.reduceat(np.concatenate(dx)[order], first)
+        return h, g, -float(found.sum())
 
     def train(self, blocks: Iterator[np.ndarray]) -> int:
         """Adam over blocks of whole texts, each block in parallel streams. Returns the number of words.
@@ -100,7 +125,7 @@ class RecurrentModel:
         square, turn, total = {k: np.zeros_like(v) for k, v in self.p.items()}, 0, 0
         for words in blocks:
             total += len(words)
-            rows = min(STREAMS, len(words))
+            rows = min(len(words), max(STREAMS, min(MOST_STREAMS, len(words) // (WINDOW * UPDATES))))
             length = -(-len(words) // max(1, rows))
             streams = words[(np.arange(rows)[:, None] * length + np.arange(length + 1)) % max(1, len(words))]
             h = np.zeros((rows, HIDDEN), np.float32)
@@ -115,24 +140,28 @@ class RecurrentModel:
         return total
 
     def score(self, texts: list[np.ndarray], start: int) -> np.ndarray:
-        """Natural log-likelihood of each whole text; ``start`` is read before its first word."""
+        """Natural log-likelihood of each whole text; ``start`` is read before its first word.
+
+        Texts are read side by side, a window at a time. The states go on to the next window, and a
+        long text takes no more room than its own words.
+        """
         order = np.argsort([-len(text) for text in texts], kind="stable")
         total = np.zeros(len(texts))
         for at in range(0, len(texts), ABREAST):
             chosen = order[at:at + ABREAST]
             sizes = np.array([len(texts[i]) for i in chosen])
-            words = np.full((sizes.max(), len(chosen)), start)
-            for column, i in enumerate(chosen):
-                words[:sizes[column], column] = texts[i]
-            h, last, sums = np.zeros((len(chosen), HIDDEN), np.float32), np.full(len(chosen), start), np.zeros(len(chosen))
-            for t in range(len(words)):
-                n = int(np.searchsorted(-sizes, -t, side="left"))  # texts that still have a word
-                word, rows = words[t, :n], np.arange(n)
-                h, _ = self.step(h[:n], last[:n])
-                of_class, inside = self.outputs(h, word)
-                sums[:n] += of_class[rows, word // MEMBERS] + inside[rows, word % MEMBERS]
-                last = word
-            total[chosen] = sums
+            h, last = np.zeros((len(chosen), HIDDEN), np.float32), np.full(len(chosen), start)
+            for begin in range(0, sizes.max(), SPAN):
+                states, words, owners = [], [], []
+                for t in range(begin, min(begin + SPAN, sizes.max())):
+                    n = int(np.searchsorted(-sizes, -t, side="left"))  # texts that still have a word
+                    h, _ = self.step(h[:n], last[:n])
+                    last = np.fromiter((texts[i][t] for i in chosen[:n]), np.int64, n)
+                    states.append(h)
+                    words.append(last)
+                    owners.append(chosen[:n])
+                by_class, found, _ = self.outputs(np.concatenate(states), np.concatenate(words))
+                total += np.bincount(np.concatenate(owners)[by_class], found, len(texts))
         return total
 
 
@@ -193,7 +222,7 @@ def score_documents(docs: DataFrame, train: str = "not held_out", text_col: str
     common = {r.word: r.c for r in counts.orderBy(F.desc("c"), "word").limit(COMMON).collect()}
 
     places: dict[str, int] = defaultdict(int)
-    for word in [END, *[w for w in common if w != END]][:CLASSES * MEMBERS - 1]:
+    for word in [END, *[w for w in common if w != END]][:CLASSES * MEMBERS - 1] if n else []:
         places[word] = len(places) + 1
     places = dict(places)
     model = trained(learned.select(F.col(f"`{text_col}`").alias("text")), places)
