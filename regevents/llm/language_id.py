@@ -22,6 +22,15 @@ from regevents.llm.staging import documents
 LONGEST = 5
 UNKNOWN = "und"
 WORD = re.compile(r"[^\W\d_]+")
+
+
+def words_in(text: str) -> Iterator[str]:
+    """Runs of letters. Signs such as fractions and Roman numerals are numbers, though the pattern takes them in."""
+    for word in WORD.findall(text.lower()):
+        if word.isalpha():
+            yield word
+        else:
+            yield from "".join(c if c.isalpha() else " " for c in word).split()
 #: Words that a worker remembers besides those of the model, to score each of them once.
 REMEMBERED = 400_000
 
@@ -85,7 +94,7 @@ class Identifier(dict):
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORD.findall(text.lower()) if text and self.model.languages else []
+        words = list(words_in(text)) if text and self.model.languages else []
         total = np.zeros(len(self.model.languages))
         for start in range(0, len(words), REMEMBERED // 2):
             part = words[start:start + REMEMBERED // 2]
