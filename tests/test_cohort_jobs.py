@@ -107,7 +107,7 @@ def test_note_type_changes_against_the_previous_release(spark):
     from regevents.model import LINEAGE_SCHEMA
 
     def rec(event, name, types, dropped):
-        return (event, name, None, None, None, None, None, None, dropped, types, None)
+        return (event, "/raw", name, None, None, None, None, None, None, dropped, types, None)
 
     rows = [
         rec("JOB_START", "WERKBAANTAB2019V1.sav", {"LOON": "continuous", "SECT": "categorical"}, ["X"]),
