@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from regevents.llm.packing import BYTE_SYMBOLS
-from regevents.llm.staging import documents
+from regevents.llm.staging import documents, small_batches, staged
 from regevents.session import new_run_folder
 
 LEXICON_WORDS = 60_000
@@ -244,5 +244,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     docs = documents(spark, folder)
     *_, recode = codec_columns(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     coded = docs.select("doc_id", recode(F.coalesce("text", F.lit(""))).alias("coded")).select("doc_id", "coded.*")
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    digests = coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    with small_batches(spark):
+        return staged(digests, "token-digests")
