@@ -73,3 +73,23 @@ def with_previous(df: DataFrame, group: str, order: list[str], name: str = "prev
     local = F.lag(F.struct(*order)).over(Window.partitionBy("__pid", group).orderBy(*order))
     return ranged.withColumn(name, local).join(F.broadcast(carried), ["__pid", group], "left") \
         .withColumn(name, F.coalesce(name, "__carried")).drop("__pid", "__carried")
+
+
+def count_lower(df: DataFrame, group: str, value: str, times: str) -> DataFrame:
+    """``group, value, n_lower, n_group`` for each value: rows of its group below it, and all rows of the group.
+
+    A row counts as often as its column ``times`` says; no column may hold a NULL. A group with very many
+    values is spread over several tasks as in ``number_within``.
+    """
+    folder = new_run_folder(df.sparkSession, "ranks")
+    df.groupBy(group, value).agg(F.sum(times).alias("__n")).repartitionByRange(group, value) \
+        .withColumn("__pid", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("__pid", group).agg(F.sum("__n").alias("__part"))
+    carried = parts.withColumn("__carried", F.sum("__part").over(earlier([group], "__pid"))) \
+        .where("__carried > 0").select("__pid", group, "__carried")
+    local = F.coalesce(F.sum("__n").over(earlier(["__pid", group], value)), F.lit(0))
+    sizes = parts.groupBy(group).agg(F.sum("__part").alias("n_group"))
+    return ranged.withColumn("__local", local).join(F.broadcast(carried), ["__pid", group], "left").join(sizes, group) \
+        .select(group, value, (F.col("__local") + F.coalesce("__carried", F.lit(0))).alias("n_lower"), "n_group")

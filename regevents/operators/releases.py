@@ -74,11 +74,15 @@ def latest_version(candidates: DataFrame, group: tuple[str, ...] = ("source_path
     return candidates.withColumn("_rank", version_rank(*group)).where("_rank = 1").drop("_rank")
 
 
+def readable_releases(manifest: DataFrame, dataset: str) -> DataFrame:
+    """All versions of a dataset's releases that have a period and can be read."""
+    return manifest.where(names.like_substring("source_filename", dataset)
+                          & F.col("ref_period").isNotNull() & F.col("read_access"))
+
+
 def current_releases(manifest: DataFrame, dataset: str) -> DataFrame:
     """Current releases of a dataset: readable, dated, newest version per directory and period."""
-    cand = manifest.where(names.like_substring("source_filename", dataset)
-                          & F.col("ref_period").isNotNull() & F.col("read_access"))
-    return latest_version(cand).withColumn("dataset", F.lit(dataset))
+    return latest_version(readable_releases(manifest, dataset)).withColumn("dataset", F.lit(dataset))
 
 
 def current_releases_of(manifest: DataFrame, datasets: list[str]) -> DataFrame:

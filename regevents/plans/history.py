@@ -1,11 +1,16 @@
-"""Checks on releases that each repeat all earlier history."""
+"""Comparisons between releases: cumulative history against the release before, and reissued versions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import releases
 from ..session import new_run_folder
+from ..sources.tables import ROW_TABLES
+from . import manifest as mf
 from . import profiles as pr
 from .manifest import CURRENT_CTE
 from .workspace import open_workspace
@@ -13,6 +18,8 @@ from .workspace import open_workspace
 #: What identifies an address spell; its end may still change.
 ADDRESS_SPELL = ["RINPERSOONS", "RINPERSOON", "RINOBJECTNUMMER", "SOORTOBJECTNUMMER", "DatumAanvangAdres"]
 OPEN_END = "88888888"
+REVISION_SCHEMA = """dataset string, source_path string, source_filename string, previous_filename string,
+    n_same bigint, n_removed bigint, n_added bigint, n_persons bigint"""
 
 
 def spell_changes(rows: DataFrame, key: list[str], is_open: F.Column, n_releases: int) -> DataFrame:
@@ -68,6 +75,61 @@ def cumulative_history_check(spark: SparkSession, folder: str) -> DataFrame:
                          F.col("DatumEindeAdres") == OPEN_END, new_run_folder(spark, "lost-spells"))
 
 
+def revision_changes(rows: DataFrame, places: DataFrame, longest: int, person: str) -> DataFrame:
+    """``series, place, n_same, n_removed, n_added, n_persons``: each file of a series against the one before.
+
+    ``places`` gives each ``source_file`` its ``series`` and ``place``, counted from 0; no series has more than
+    ``longest`` files. ``rows`` are compared on all columns but ``source_file``, as often as they occur. NULL equals
+    NULL and NaN equals NaN. ``n_persons`` counts the known values of ``person`` in changed rows.
+
+    All files of a series are counted in one grouped pass, so a row moves once however many versions hold it.
+    """
+    columns = [f"`{c}`" for c in rows.columns if c != "source_file"]
+    times = F.array(*[F.count_if(F.col("__place") == i) for i in range(longest)])
+    placed = places.select("source_file", F.col("series").alias("__series"), F.col("place").alias("__place"))
+    counted = rows.join(placed, "source_file").groupBy("__series", *columns).agg(times.alias("__times"))
+    steps = F.array(*[F.struct(F.lit(i).alias("place"), F.get("__times", F.lit(i - 1)).alias("before"),
+                               F.get("__times", F.lit(i)).alias("now")) for i in range(1, longest)])
+    each = counted.select(F.col("__series").alias("series"), F.col(f"`{person}`").alias("person"), F.inline(steps)).where("before + now > 0")
+    # First for each person, so that persons are counted without a set of them.
+    per_person = each.groupBy("series", "place", "person").agg(
+        F.sum(F.least("before", "now")).alias("n_same"), F.sum(F.greatest(F.lit(0), F.expr("before - now"))).alias("n_removed"),
+        F.sum(F.greatest(F.lit(0), F.expr("now - before"))).alias("n_added"))
+    return per_person.groupBy("series", "place").agg(
+        *[F.sum(c).alias(c) for c in ("n_same", "n_removed", "n_added")],
+        F.count_if(F.col("person").isNotNull() & (F.col("n_removed") + F.col("n_added") > 0)).alias("n_persons"))
+
+
+def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each reissued version of a release changed, for all datasets.
+
+    A series is the readable files of one dataset, directory and period, oldest version first.
+    """
+    ws = open_workspace(spark, folder)
+    manifest = mf.scan(ws)
+    parts = []
+    for dataset in ws.tables.datasets_with_rows():
+        same_period = Window.partitionBy("source_path", "ref_period")
+        by_version = same_period.orderBy(F.asc_nulls_first("version"), F.desc("source_filename"))
+        files = releases.readable_releases(manifest, dataset).select(
+            "source_path", "source_filename", F.concat_ws("/", "source_path", "source_filename").alias("source_file"),
+            F.lag("source_filename").over(by_version).alias("previous_filename"),
+            F.concat_ws("|", "source_path", "ref_period").alias("series"),
+            (F.row_number().over(by_version) - 1).alias("place"), F.count("*").over(same_period).alias("n_files"))
+        # One row for each file of the registry, not for each of its rows.
+        files = files.where("n_files > 1").collect()
+        if not files:
+            continue
+        places = spark.createDataFrame(files)
+        changes = revision_changes(ws.tables.rows_of(dataset), places, max(f["n_files"] for f in files), "RINPERSOON")
+        parts.append(places.where("place > 0").join(changes, ["series", "place"], "left").select(
+            F.lit(dataset).alias("dataset"), "source_path", "source_filename", "previous_filename",
+            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_same", "n_removed", "n_added", "n_persons")]))
+    if not parts:
+        return spark.createDataFrame([], REVISION_SCHEMA)
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) over the raw tables --------------------------------------------
 
 CUMULATIVE_HISTORY_CHECK_SQL = "WITH " + CURRENT_CTE + """,
@@ -91,3 +153,41 @@ SELECT r.source_filename, r.previous_filename, count_if(p.here)::BIGINT AS n_spe
        count_if(p.here AND NOT p.there)::BIGINT AS n_new, count_if(p.there AND NOT p.here)::BIGINT AS n_lost,
        count_if(p.here AND p.there AND p.closed)::BIGINT AS n_closed
 FROM ranked r LEFT JOIN pairs p USING (n) WHERE r.n > 1 GROUP BY r.n, r.source_filename, r.previous_filename"""
+
+
+_FILE_ROWS_SQL = """
+    SELECT f.dataset, f.source_path, f.ref_period, f.place, r.RINPERSOON AS person, to_json(r) AS content
+    FROM (SELECT * EXCLUDE (source_file), source_file AS file FROM {table}) r
+    JOIN versions f ON f.dataset = '{dataset}' AND r.file = f.source_path || '/' || f.source_filename"""
+
+RELEASE_REVISION_DIFF_SQL = "WITH " + CURRENT_CTE + """,
+versions AS (
+    SELECT d.dataset, m.source_path, m.source_filename, m.ref_period, row_number() OVER series AS place,
+           lag(m.source_filename) OVER series AS previous_filename
+    FROM manifest m JOIN datasets d ON m.source_filename LIKE '%' || d.dataset || '%'
+    WHERE m.ref_period IS NOT NULL AND m.read_access
+    WINDOW series AS (PARTITION BY d.dataset, m.source_path, m.ref_period
+                      ORDER BY m.version NULLS FIRST, m.source_filename DESC)
+),
+contents AS (""" + " UNION ALL ".join(
+    _FILE_ROWS_SQL.format(table=table, dataset=dataset) for dataset, table in ROW_TABLES.items()) + """
+),
+counted AS (
+    SELECT dataset, source_path, ref_period, place, person, regexp_replace(content, '"file":"[^"]*"', '') AS content, count(*) AS n
+    FROM contents GROUP BY ALL
+),
+sides AS (
+    SELECT dataset, source_path, ref_period, place, person, content, n AS now, 0 AS before FROM counted
+    UNION ALL SELECT dataset, source_path, ref_period, place + 1, person, content, 0, n FROM counted
+),
+changes AS (
+    SELECT dataset, source_path, ref_period, place, person, sum(now) AS now, sum(before) AS before
+    FROM sides GROUP BY dataset, source_path, ref_period, place, person, content
+)
+SELECT f.dataset, f.source_path, f.source_filename, f.previous_filename,
+       coalesce(sum(least(c.now, c.before)), 0)::BIGINT AS n_same,
+       coalesce(sum(greatest(c.before - c.now, 0)), 0)::BIGINT AS n_removed,
+       coalesce(sum(greatest(c.now - c.before, 0)), 0)::BIGINT AS n_added,
+       count(DISTINCT c.person) FILTER (c.now <> c.before) AS n_persons
+FROM versions f LEFT JOIN changes c USING (dataset, source_path, ref_period, place)
+WHERE f.place > 1 GROUP BY ALL"""

@@ -12,6 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import new_run_folder
+
 _VERSION_DIR = re.compile(r"^v(\d{5,})$")
 
 
@@ -54,6 +56,13 @@ def child_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isFile())
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a folder of its own in the shared root and read back, for use in several passes."""
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 class SnapshotTable:
     """A keyed table stored as numbered Parquet snapshots."""
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from regevents.plans import analysis, bronze, cohorts, custom, history, manifest, profiles, specs
+from regevents.plans import analysis, bronze, cohorts, custom, history, manifest, profiles, specs, studies
 
 CASES = [
     (manifest.file_inventory, manifest.FILE_INVENTORY_SQL),
@@ -34,6 +34,9 @@ CASES = [
     (cohorts.employer_flows, cohorts.EMPLOYER_FLOWS_SQL),
     (cohorts.person_year_panel, cohorts.PERSON_YEAR_PANEL_SQL),
     (history.cumulative_history_check, history.CUMULATIVE_HISTORY_CHECK_SQL),
+    (history.release_revision_diff, history.RELEASE_REVISION_DIFF_SQL),
+    (studies.employment_periods, studies.EMPLOYMENT_PERIODS_SQL),
+    (studies.income_mobility, studies.INCOME_MOBILITY_SQL),
 ]
 
 
