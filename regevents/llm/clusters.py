@@ -65,22 +65,27 @@ def pairs_left(members: DataFrame) -> DataFrame:
     return members.join(outside, "bucket").where(apart).select("node", "root", "other")
 
 
-def linked(shared: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked(shared: DataFrame, similar: Callable[[DataFrame], DataFrame], groups: DataFrame | None = None,
+           rounds: int | None = None) -> DataFrame:
     """``node, root`` for all nodes of ``shared``; ``similar`` keeps the pairs ``a, b`` that are links.
 
     In each round four members lead each bucket and are compared with all others there, so a
     large group of similar items is joined without its pairs. The last round compares
     whatever isn't in one group yet, so no link is lost. It comes once it costs no more than
     another round of leaders, or once leaders hardly find links any more.
+
+    ``groups`` gives the ``node, root`` to start from; pairs within a group are not compared. With
+    ``rounds`` the search ends after so many rounds of leaders, and a later one finds the other links.
     """
-    groups = shared.select("node", F.col("node").alias("root")).distinct()
+    if groups is None:
+        groups = shared.select("node", F.col("node").alias("root")).distinct()
     links, new, turn = 0, 0, 0
     while True:
         members = staged(open_members(shared, groups), "members")
         rows, left = members.agg(F.count("*"), F.sum((F.col("size") - F.col("squares") / F.col("size")) / 2)).first()
         if not rows:
             return groups
-        last = left <= 4 * rows or new * 1000 < links
+        last = rounds is None and (left <= 4 * rows or new * 1000 < links)
         pairs = (pairs_left(members) if last else pairs_with_leaders(members, turn)).where("root <> other.root")
         pairs = pairs.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"),
                              F.greatest("root", "other.root").alias("root_a"), F.least("root", "other.root").alias("root_b"))
@@ -89,6 +94,6 @@ def linked(shared: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> Data
         if new:
             merged = components(found).select(F.col("node").alias("root"), F.col("root").alias("into"))
             groups = staged(groups.join(merged, "root", "left").select("node", F.coalesce("into", "root").alias("root")), "groups")
-        if last:
+        if last or turn + 1 == rounds:
             return groups
         links, turn = links + new, turn + 1

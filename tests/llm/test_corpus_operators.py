@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import numpy as np
 import pytest
@@ -205,3 +206,18 @@ def test_network_learns_from_all_rows(spark):
     docs = spark.createDataFrame([(i, texts[i % 10]) for i in range(8000)], "doc_id long, text string").coalesce(2)
     found = language_model.score_documents(docs, "true").where("doc_id < 10").toPandas()
     assert (found.score > found.base_score / 2).all()
+
+
+def test_fingerprints_are_majorities_of_bits(spark):
+    draw = random.Random(8)
+    lines = [" ".join(f"w{draw.randint(0, 5000)}" for _ in range(n)) for n in (1, 2, 3, 7, 40, 250)]
+    table = spark.createDataFrame([(x,) for x in lines], "plain string")
+    words = F.transform(F.array_distinct(F.split("plain", " ")), lambda w: F.xxhash64(w))
+    for row in table.select(line_dedup.simhash(F.col("plain")).alias("found"), words.alias("words")).collect():
+        assert row.found == sum(1 << b for b in range(63) if 2 * sum(w >> b & 1 for w in row.words) > len(row.words))
+
+
+def test_blocks_link_lines_that_differ_in_few_bits(spark):
+    keys = [r[0] for r in spark.range(1).select(F.explode(F.array(*[
+        line_dedup.block_keys(F.lit(0x5A5A5A5A5A5A5A5A ^ flips)) for flips in (0, 1 | 1 << 20 | 1 << 45, (1 << 62) - 1)]))).collect()]
+    assert set(keys[0]) & set(keys[1]) and not set(keys[0]) & set(keys[2])
