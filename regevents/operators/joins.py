@@ -54,7 +54,7 @@ def leaf_condition(left: DataFrame, left_col: str, right: DataFrame, right_col:
     """
     lp = leaves(left.schema, left_col)
     rp = leaves(right.schema, right_col)
-    if [p.split(".", 1)[-1] for p in lp] != [p.split(".", 1)[-1] for p in rp] and len(lp) != len(rp):
+    if [p[len(left_col):] for p in lp] != [p[len(right_col):] for p in rp]:
         raise ValueError(f"keys {left_col} and {right_col} differ in shape")
     parts = []
     for a, b in zip(lp, rp):

@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from ..model import APPROX_SCREEN_FACTOR, CATEGORICAL, CONTINUOUS
 
 SCREEN_RSD = 0.02
+#: Sketches have 2 ** 14 registers, for a relative error of 0.8%.
+SKETCH_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -252,3 +254,14 @@ def column_stats(df: DataFrame, columns: list[str], group: str = "source_file",
     return long.groupBy(group, "variable").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if("u").alias("n_null"), F.count_if("a").alias("n_nan"),
         F.approx_count_distinct("h", rsd).alias("estimate"))
+
+
+def value_sketches(df: DataFrame, columns: list[str], group: str = "source_file") -> DataFrame:
+    """``group, variable, sketch``: a mergeable sketch of each column's different values.
+
+    NaN is one value and NULL none. Sketches of several groups can be united with ``hll_union_agg``.
+    """
+    # Sketches ignore empty text, which is a value here.
+    wide = df.select(group, *[F.concat(F.lit("="), value_text(df, c)).alias(c) for c in columns])
+    return wide.unpivot(group, columns, "variable", "value").groupBy(group, "variable") \
+        .agg(F.hll_sketch_agg("value", SKETCH_BITS).alias("sketch"))

@@ -37,7 +37,7 @@ def inventory(listing: DataFrame, root: str, exclude_patterns: list[str]) -> Dat
     files = release_files(listing).where(~names.below_excluded_dir("path", root, exclude_patterns))
     return files.select(
         "source_path", "source_filename",
-        access_flag(F.col("open_error"), F.col("path")).alias("read_access"),
+        F.col("open_error").isNull().alias("read_access"),
         F.col("modified_at").cast("timestamp").alias("last_modified"),
         file_size_mb(F.col("size_bytes")).alias("file_size"),
         names.ref_period("source_filename").alias("ref_period"),

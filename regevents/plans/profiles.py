@@ -17,12 +17,15 @@ from ..functions.labels import label_codes, label_count, labels_json, labels_map
 from ..model import APPROX_SCREEN_FACTOR, CATEGORICAL, CONTINUOUS
 from ..operators import bronze as bz
 from ..operators import releases
-from ..operators.profile import column_stats, exact_distinct
+from ..operators.profile import column_stats, exact_distinct, value_sketches
+from ..sources.storage import SnapshotTable
 from ..sources.tables import ROW_TABLES
 from . import manifest as mf
 from .workspace import Workspace, open_workspace
 
 EXACT_BELOW = 100
+SKETCH_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("variable", T.StringType()),
+                              T.StructField("sketch", T.BinaryType())])
 
 
 def current_files(ws: Workspace, dataset: str) -> DataFrame:
@@ -86,15 +89,29 @@ def attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_nan", F.lit(0)).cast("bigint").alias("n_nan"), "n_distinct", "k", "class")
 
 
-def approx_cardinality_screen(spark: SparkSession, folder: str) -> DataFrame:
+def release_sketches(ws: Workspace, dataset: str) -> DataFrame:
+    """``source_file, variable, sketch`` of each current release of a dataset that has rows.
+
+    Sketches are stored in the lake. Releases that have theirs are not read again, so a new release
+    costs one pass over its own rows.
+    """
+    store = SnapshotTable(ws.spark, f"{ws.lake}/meta/value_sketches", SKETCH_SCHEMA)
+    stored = store.read()
+    files = {r["source_file"] for r in current_files(ws, dataset).select("source_file").collect()}
+    new = sorted(files - {r["source_file"] for r in stored.select("source_file").distinct().collect()})
+    if new:
+        rows = bz.bronze_form(ws.tables.rows_of(dataset).where(F.col("source_file").isin(new)), ws.tables.file_columns)
+        store.write(stored.unionByName(value_sketches(rows, [c for c in rows.columns if c != "source_file"])))
+    return store.read().where(F.col("source_file").isin(sorted(files)))
+
+
+def approx_cardinality_screen(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Labelled variables of current job releases screened out by their estimated distinct count."""
-    ws = open_workspace(spark, folder, label="screen")
-    rows = current_rows(ws, "WERKBAANTAB")
+    ws = open_workspace(spark, folder, lake, label="screen")
     hdr = current_header(ws, "WERKBAANTAB").where(F.col("k") > 0)
-    variables = [c for c in rows.columns if c not in ("source_file", "source_filename")]
-    stats = column_stats(rows, variables, rsd=0.01)
-    return hdr.join(stats, ["source_file", "variable"], "inner").select(
-        "source_filename", "variable", "k", F.col("estimate").cast("bigint").alias("estimate"),
+    estimates = release_sketches(ws, "WERKBAANTAB").withColumn("estimate", F.hll_sketch_estimate("sketch"))
+    return hdr.join(estimates, ["source_file", "variable"], "inner").select(
+        "source_filename", "variable", "k", "estimate",
         (F.col("estimate") > F.lit(APPROX_SCREEN_FACTOR) * F.col("k")).alias("screened_out"))
 
 
