@@ -99,6 +99,15 @@ def test_parse_date_is_strict(spark):
         assert got[bad] is None, bad
 
 
+def test_parse_date_takes_only_whole_real_dates(spark):
+    df = one_col(spark, ["00000101", "05000101", "20190315\u0085", "\t20190315\r\n", "20191301", "20190100"])
+    got = [r["d"] for r in df.select(dates.parse_date("v", "%Y%m%d").alias("d")).collect()]
+    assert got == [None, dt.date(500, 1, 1), None, dt.date(2019, 3, 15), None, None]
+    loose = one_col(spark, ["2019-3-5", "2019-13-05", "2019-02-30", "0000-01-01", "2019-12-31"])
+    got = [r["d"] for r in loose.select(dates.parse_date("v").alias("d")).collect()]
+    assert got == [dt.date(2019, 3, 5), None, None, None, dt.date(2019, 12, 31)]
+
+
 def test_fixed_date_and_leap_day(spark):
     df = spark.createDataFrame([(dt.datetime(2019, 6, 1),), (dt.datetime(2020, 1, 1),), (None,)], "p timestamp")
     got = [r[0] for r in df.select(dates.fixed_date("p", "12-31")).collect()]
