@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.casts import strip_space
+from ..functions.dates import strip_space
 from ..model import CATEGORICAL
 from ..operators import bronze as bz
 from .silver import events_of

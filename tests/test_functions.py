@@ -155,3 +155,11 @@ def test_value_labels_round_trip(spark):
     assert out[0]["k"] == 2 and out[1]["k"] == 0 and out[2]["k"] == 1
     back = df.select(labels.json_labels(labels.labels_json(labels.labels_map("value_labels"))).alias("m")).collect()
     assert back[0]["m"] == {"1": "Ja", "2": "Nee"}
+
+
+def test_padded_numbers_are_cast_without_trimming(spark):
+    """Trimming by a set of characters takes longer than the cast, which skips white space itself."""
+    df = spark.createDataFrame([(" \t12\r\n", " 1.5\x0b"), ("-007", "2e3 "), (None, "1 2"), ("+3\f", "x")], "id string, x string")
+    got = df.select(casts.strict_bigint("id", "id").alias("id"), casts.lenient_float("x").alias("x"))
+    assert [tuple(r) for r in got.collect()] == [(12, 1.5), (-7, 2000.0), (None, None), (3, None)]
+    assert "trim(" not in got._jdf.queryExecution().executedPlan().toString()
