@@ -79,6 +79,20 @@ def test_linking_finds_every_link_of_a_large_loose_bucket(spark):
     assert all(roots[node] == node for node in range(100, 200, 2))
 
 
+def test_buckets_that_lie_in_one_group_are_left_out_of_later_rounds(spark, monkeypatch):
+    look, seen = clusters.open_members, []
+
+    def watched(shared, groups):
+        seen.append({r.bucket for r in shared.select("bucket").distinct().collect()})
+        return look(shared, groups)
+
+    monkeypatch.setattr(clusters, "open_members", watched)
+    shared = spark.range(80).selectExpr("id div 40 as bucket", "id as node")
+    found = clusters.linked(shared, lambda pairs: pairs.where("a < 40 or (a = 41 and b = 40)")).toPandas()
+    assert found.groupby("root").node.count().sort_values().tolist() == [1] * 38 + [2, 40]
+    assert seen[0] == {0, 1} and len(seen) > 2 and seen[-1] == {1}
+
+
 def test_near_copies(docs, empty):
     found = near_dedup.near_groups(docs).toPandas()
     classes = found.dropna(subset="doc_id").groupby("doc_id").class_id.first()
