@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.digests import row_digest
 from ..operators import releases
 from ..session import new_run_folder
 from ..sources.tables import ROW_TABLES
@@ -83,14 +84,18 @@ def revision_changes(rows: DataFrame, places: DataFrame, longest: int, person: s
     NULL and NaN equals NaN. ``n_persons`` counts the known values of ``person`` in changed rows.
 
     All files of a series are counted in one grouped pass, so a row moves once however many versions hold it.
+    It moves as its person and a digest: most rows differ, and a task keeps all different ones that it reads.
     """
-    columns = [f"`{c}`" for c in rows.columns if c != "source_file"]
+    digest = row_digest([c for c in rows.columns if c != "source_file"])
     times = F.array(*[F.count_if(F.col("__place") == i) for i in range(longest)])
     placed = places.select("source_file", F.col("series").alias("__series"), F.col("place").alias("__place"))
-    counted = rows.join(placed, "source_file").groupBy("__series", *columns).agg(times.alias("__times"))
+    # One row per file: without the broadcast all rows of a file would meet in one task.
+    counted = rows.join(F.broadcast(placed), "source_file") \
+        .select("__series", "__place", F.col(f"`{person}`").alias("__person"), *digest) \
+        .groupBy("__series", "__person", "digest0", "digest1").agg(times.alias("__times"))
     steps = F.array(*[F.struct(F.lit(i).alias("place"), F.get("__times", F.lit(i - 1)).alias("before"),
                                F.get("__times", F.lit(i)).alias("now")) for i in range(1, longest)])
-    each = counted.select(F.col("__series").alias("series"), F.col(f"`{person}`").alias("person"), F.inline(steps)).where("before + now > 0")
+    each = counted.select(F.col("__series").alias("series"), F.col("__person").alias("person"), F.inline(steps)).where("before + now > 0")
     # First for each person, so that persons are counted without a set of them.
     per_person = each.groupBy("series", "place", "person").agg(
         F.sum(F.least("before", "now")).alias("n_same"), F.sum(F.greatest(F.lit(0), F.expr("before - now"))).alias("n_removed"),
@@ -114,7 +119,7 @@ def release_revision_diff(spark: SparkSession, folder: str) -> DataFrame:
         files = releases.readable_releases(manifest, dataset).select(
             "source_path", "source_filename", F.concat_ws("/", "source_path", "source_filename").alias("source_file"),
             F.lag("source_filename").over(by_version).alias("previous_filename"),
-            F.concat_ws("|", "source_path", "ref_period").alias("series"),
+            F.xxhash64("source_path", "ref_period").alias("series"),
             (F.row_number().over(by_version) - 1).alias("place"), F.count("*").over(same_period).alias("n_files"))
         # One row for each file of the registry, not for each of its rows.
         files = files.where("n_files > 1").collect()
