@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from regevents.functions.digests import row_digest
-from regevents.plans import history
+from regevents.plans import history, profiles
 
 
 def grouped_by(df) -> str:
@@ -29,3 +29,8 @@ def test_compared_rows_are_kept_as_digests(spark):
     changes = history.revision_changes(rows, places, 2, "person")
     assert "digest0" in grouped_by(changes) and "wide" not in grouped_by(changes)
     assert "BroadcastHashJoin" in changes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counted_rows_are_kept_as_digests(spark, small):
+    keys = grouped_by(profiles.bronze_duplicate_rows(spark, small))
+    assert "digest0" in keys and "Functie" not in keys
