@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from regevents.model import upper_ascii
+from regevents.operators.profile import ReleaseInfo, Target, VarInfo, classify
 from regevents.plans import bronze, manifest, silver
 from regevents.plans.workspace import open_workspace
 
@@ -32,3 +33,15 @@ def test_each_release_is_read_from_its_own_folder(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(__release" in plan(parts["a"])
     alone = bronze.by_release(ws, rows.where(F.col("source_file") == "none"), ["none", "more"])
     assert alone["none"].count() == 0
+
+
+def test_classes_need_labelled_columns_only(spark):
+    labels = {str(i): "x" for i in range(40)}
+    many, few = VarInfo("MANY", "double", labels), VarInfo("FEW", "string", labels)
+    release = ReleaseInfo("a", "a", None, None, None, [many, few, VarInfo("FREE", "string")])
+    # A free text that fails when it is read.
+    df = spark.range(4000).selectExpr("'a' source_file", "double(id % 41) MANY", "string(id % 40) FEW",
+                                      "if(id >= 0, raise_error('read'), '') FREE")
+    classes, counts = classify(df, [release], [Target(c, c) for c in ("MANY", "FEW", "FREE")], {"low": F.col("MANY") < 1})
+    assert [classes["a", c].cls for c in ("MANY", "FEW", "FREE")] == ["continuous", "categorical", "continuous"]
+    assert counts == {"a": {"low": 98}}
