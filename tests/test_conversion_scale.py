@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from regevents.model import upper_ascii
+from regevents.operators.bronze import header_rules
 from regevents.operators.profile import ReleaseInfo, Target, VarInfo, classify
 from regevents.plans import bronze, manifest, silver
 from regevents.plans.workspace import open_workspace
@@ -35,6 +36,22 @@ def test_each_release_is_read_from_its_own_folder(spark, tmp_path):
     assert alone["none"].count() == 0
 
 
+def test_releases_with_equal_headers_are_written_in_one_pass(spark, small, tmp_path, monkeypatch):
+    ws = open_workspace(spark, small, f"file://{tmp_path}/lake")
+    manifest.build(ws)
+    single, asked = bronze.by_release, []
+    monkeypatch.setattr(bronze, "by_release", lambda ws, rows, files: asked.extend(files) or single(ws, rows, files))
+    current = bronze.current_bronze(ws, "INKOMENTAB").collect()
+    assert len(current) > 1 and not asked
+    rows = ws.tables.rows_of("INKOMENTAB")
+    for r in current:
+        file = f"{r['source_path']}/{r['source_filename']}"
+        stored = spark.read.parquet(ws.physical(r["bronze_path"]))
+        wanted = bronze.release_bronze(rows, file, header_rules(ws.tables.file_columns, [file])[file])
+        assert stored.columns == wanted.columns and stored.count() == wanted.count()
+        assert stored.exceptAll(wanted).isEmpty()
+
+
 def test_classes_need_labelled_columns_only(spark):
     labels = {str(i): "x" for i in range(40)}
     many, few = VarInfo("MANY", "double", labels), VarInfo("FEW", "string", labels)
